@@ -79,3 +79,54 @@ def json_payload_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     items = payload_items(load_table(spark, tables_dir, "quoted_logs")).where(F.col("a").isNotNull())
     return items.groupBy(F.col("a").alias("action")).agg(
         F.count(F.lit(1)).alias("items"), F.count_distinct("i").alias("distinct_ids"))
+
+
+# Reference SQL (DuckDB dialect).
+EVENT_FIELDS_SQL = """
+SELECT line_id,
+       json_extract_string(CASE WHEN ok THEN value END, '$.id') AS id,
+       json_extract_string(CASE WHEN ok THEN value END, '$.type') AS type,
+       json_extract_string(CASE WHEN ok THEN value END, '$.public') AS public,
+       json_extract_string(CASE WHEN ok THEN value END, '$.created_at') AS created_at
+FROM (SELECT line_id, value, coalesce(CASE WHEN json_valid(value) THEN json_type(value) END = 'OBJECT', false) AS ok FROM event_json)
+"""
+
+EVENT_TYPE_HOURLY_COUNTS_SQL = f"""
+SELECT substr(created_at, 1, 13) AS hour, type, count(DISTINCT id) AS events
+FROM ({EVENT_FIELDS_SQL})
+WHERE type IS NOT NULL AND id IS NOT NULL
+  AND regexp_matches(created_at, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z$')
+GROUP BY hour, type
+"""
+
+TOP_ACTORS_SQL = """
+SELECT login, count(DISTINCT id) AS events FROM (
+  SELECT json_extract_string(v, '$.actor.login') AS login, json_extract_string(v, '$.id') AS id
+  FROM (SELECT CASE WHEN CASE WHEN json_valid(value) THEN json_type(value) END = 'OBJECT' THEN value END AS v
+        FROM event_json))
+WHERE login IS NOT NULL AND id IS NOT NULL
+GROUP BY login ORDER BY events DESC, login LIMIT 10
+"""
+
+PAYLOAD_ITEMS = r"""
+payloads AS (
+  SELECT line_id,
+         replace(replace(replace(string_split(line, '''')[2], '\', ''), '"{', '{'), '}"', '}') AS p
+  FROM quoted_logs WHERE len(string_split(line, '''')) >= 2),
+items AS (
+  SELECT line_id, item, d FROM (
+    SELECT line_id, unnest(range(CAST(json_array_length(p, '$.data') AS BIGINT)))::INTEGER AS item,
+           unnest(CAST(json_extract(p, '$.data') AS JSON[])) AS d
+    FROM (SELECT line_id, CASE WHEN json_valid(p) THEN p END AS p FROM payloads)
+    WHERE json_type(p, '$.data') = 'ARRAY')
+  WHERE json_type(d, '$.detail') = 'OBJECT')
+"""
+
+QUOTED_LOG_FLATTEN_SQL = (f"WITH {PAYLOAD_ITEMS} SELECT line_id, item, json_extract_string(d, '$.detail.a') "
+                          "AS a, json_extract_string(d, '$.detail.i') AS i FROM items")
+
+JSON_PAYLOAD_ACTIONS_SQL = f"""WITH {PAYLOAD_ITEMS}
+SELECT a AS action, count(*) AS items, count(DISTINCT i) AS distinct_ids FROM (
+  SELECT json_extract_string(d, '$.detail.a') AS a, json_extract_string(d, '$.detail.i') AS i FROM items)
+WHERE a IS NOT NULL GROUP BY a
+"""

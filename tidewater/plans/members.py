@@ -32,3 +32,15 @@ def member_price_udf_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     spark.sql(PRICE_FUNCTION_DDL)
     load_table(spark, tables_dir, "member_orders").createOrReplaceTempView("member_orders")
     return spark.sql(MEMBER_PRICE_COUNTS_SQL)
+
+
+# Reference SQL (DuckDB dialect).
+MEMBER_ORDER_COUNTS_SQL = """
+SELECT area, member_type, product, price, count(*) AS orders
+FROM member_orders GROUP BY area, member_type, product, price
+"""
+
+MEMBER_PRICE10_COUNTS_SQL = """
+SELECT area, member_type, product, price * 10 AS price10, count(*) AS orders
+FROM member_orders GROUP BY area, member_type, product, price * 10
+"""

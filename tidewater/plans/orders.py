@@ -138,3 +138,45 @@ def order_amount_quantiles_approx(spark: SparkSession, tables_dir: str, accuracy
     q = F.percentile_approx("amount", [0.5, 0.9], accuracy)
     return (orders.groupBy("province_id").agg(q.alias("_q"))
             .select("province_id", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
+
+
+# Reference SQL (DuckDB dialect).
+DISTINCT_RECORDS = """
+records AS (SELECT DISTINCT * FROM order_feed)
+"""
+
+CLASSIFIED_ORDERS = DISTINCT_RECORDS + r""",
+split AS (
+  SELECT *, list_transform(string_split(t, ','),
+                           lambda x: regexp_replace(x, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS f
+  FROM (SELECT *, regexp_replace(regexp_replace(decode(value), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'),
+                                 ',+$', '') AS t
+        FROM records)),
+valid AS (
+  SELECT topic, "partition", "offset", f[1] AS order_id, CAST(f[2] AS INTEGER) AS province_id,
+         CAST(f[3] AS DOUBLE) AS amount, "timestamp" AS event_time,
+         CAST(f[3] AS DECIMAL(18, 2)) AS amount_exact
+  FROM split
+  WHERE value IS NOT NULL AND t <> '' AND len(f) = 3
+    AND regexp_matches(f[2], '^[+-]?[0-9]+$') AND TRY_CAST(f[2] AS INTEGER) IS NOT NULL
+    AND regexp_matches(f[3], '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'))
+"""
+
+PARSE_ORDERS_SQL = (f"WITH {CLASSIFIED_ORDERS} SELECT topic, \"partition\", \"offset\", order_id, "
+                    "province_id, amount, event_time FROM valid")
+
+PROVINCE_TOTALS_SQL = (f"WITH {CLASSIFIED_ORDERS} SELECT province_id, CAST(sum(amount_exact) AS DOUBLE) "
+                       "AS amt_total FROM valid GROUP BY province_id")
+
+ORDER_AMOUNT_TOTAL_SQL = (f"WITH {CLASSIFIED_ORDERS} SELECT CAST(coalesce(sum(amount_exact), 0) AS DOUBLE) "
+                          "AS total_amount FROM valid")
+
+ORDER_FEED_DEDUP_SQL = f"WITH {DISTINCT_RECORDS} SELECT * FROM records"
+
+ORDER_TIME_LABELS_SQL = f"""WITH {DISTINCT_RECORDS}
+SELECT topic, "partition", "offset",
+       strftime(make_timestamp(epoch_us("timestamp") + 28800000000), '%Y/%m/%d %H:%M:%S') AS time_text,
+       strftime(make_timestamp(epoch_us("timestamp") + 28800000000), '%Y%m%d') AS day_key,
+       (86400000000 - ((epoch_us("timestamp") + 28800000000) % 86400000000)) // 1000 AS ms_to_midnight
+FROM records
+"""

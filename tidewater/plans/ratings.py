@@ -107,3 +107,33 @@ def ratings_as_delimited_rows(ratings: DataFrame) -> DataFrame:
     """Parsed ratings as user, movie, rating, time columns for a delimited file."""
     return ratings.select(F.col("user_id").alias("userId"), F.col("movie_id").alias("movieId"),
                           "rating", F.col("ts").alias("timestamp"))
+
+
+# Reference SQL (DuckDB dialect). Means are rounded half away from zero in
+# integer arithmetic on the exact decimal sum.
+PARSED_RATINGS = r"""
+parsed AS (
+  SELECT line_id, f[1] AS user_id, f[2] AS movie_id, CAST(f[3] AS DOUBLE) AS rating,
+         CAST(f[4] AS BIGINT) AS ts, CAST(f[3] AS DECIMAL(18, 6)) AS rating_exact
+  FROM (SELECT line_id,
+               string_split(regexp_replace(line, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '::') AS f
+        FROM rating_lines)
+  WHERE len(f) = 4 AND regexp_matches(f[1], '^[0-9]+$') AND regexp_matches(f[2], '^[0-9]+$')
+    AND regexp_matches(f[3], '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')
+    AND regexp_matches(f[4], '^[+-]?[0-9]+$'))
+"""
+
+PARSE_RATINGS_SQL = f"WITH {PARSED_RATINGS} SELECT line_id, user_id, movie_id, rating, ts FROM parsed"
+
+MOVIE_STATS = f"""{PARSED_RATINGS},
+stats AS (
+  SELECT movie_id, rating_cnt,
+         sign(s) * ((2 * abs(s) + rating_cnt * 10000) // (2 * rating_cnt * 10000)) / 100.0 AS rating_avg
+  FROM (SELECT movie_id, count(*) AS rating_cnt, CAST(sum(rating_exact) * 1000000 AS HUGEINT) AS s
+        FROM parsed GROUP BY movie_id))
+"""
+
+MOVIE_RATING_STATS_ORACLE_SQL = f"WITH {MOVIE_STATS} SELECT * FROM stats WHERE rating_cnt > 1000"
+
+TOP_RATED_MOVIES_SQL = (f"WITH {MOVIE_STATS} SELECT * FROM stats WHERE rating_cnt > 1000 "
+                        "ORDER BY rating_cnt DESC, rating_avg DESC, movie_id LIMIT 10")

@@ -38,3 +38,26 @@ def score_top3_lists(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFr
 def score_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every score of each key in descending order, duplicates kept."""
     return group_collect_sorted(_scores(spark, tables_dir), "key", "score", "scores")
+
+
+# Reference SQL (DuckDB dialect).
+PARSED_SCORES = r"""
+parsed AS (
+  SELECT f[1] AS key, CAST(f[2] AS INTEGER) AS score
+  FROM (SELECT regexp_split_to_array(regexp_replace(line, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'),
+                                     '[ \t\n\r\f\x0B]+') AS f FROM score_lines)
+  WHERE len(f) = 2 AND regexp_matches(f[2], '^[+-]?[0-9]+$') AND TRY_CAST(f[2] AS INTEGER) IS NOT NULL
+    AND f[1] <> '')
+"""
+
+SCORE_TOP3_SQL = f"""WITH {PARSED_SCORES}
+SELECT key, rank::INTEGER AS rank, score FROM (
+  SELECT key, score, row_number() OVER (PARTITION BY key ORDER BY score DESC) AS rank FROM parsed)
+WHERE rank <= 3
+"""
+
+SCORE_TOP3_LISTS_SQL = f"""WITH {PARSED_SCORES}
+SELECT key, list_slice(list_sort(list(score), 'DESC'), 1, 3) AS top_scores FROM parsed GROUP BY key
+"""
+
+SCORE_LISTS_SQL = f"WITH {PARSED_SCORES} SELECT key, list_sort(list(score), 'DESC') AS scores FROM parsed GROUP BY key"

@@ -90,3 +90,36 @@ def wide_column_word_counts(spark: SparkSession, tables_dir: str, runs: int = 2,
     for version in range(1, runs + 1):
         wide_column.put_cells(wide_column.to_cells(counts, "word", "info", ["count"], version), target)
     return wide_column.scan_latest(spark, target)
+
+
+# Reference SQL (DuckDB dialect) over tables registered as views by name;
+# tests compare the jobs above with these.
+WORD_COUNTS_SQL = r"""
+SELECT word, count(*) AS count
+FROM (SELECT unnest(regexp_split_to_array(line, '[ \t\n\r\f\x0B]+')) AS word
+      FROM word_lines WHERE line IS NOT NULL)
+WHERE word <> ''
+GROUP BY word
+"""
+
+TOP_WORDS_SQL = WORD_COUNTS_SQL + "ORDER BY count DESC, word ASC LIMIT 3"
+
+TOKENS_SQL = r"""
+SELECT line_id, unnest(range(len(t)))::INTEGER AS position, unnest(t) AS token
+FROM (SELECT line_id, list_filter(regexp_split_to_array(line, '[ \t\n\r\f\x0B]+'), lambda x: x <> '') AS t
+      FROM word_lines WHERE line IS NOT NULL)
+"""
+
+NONBLANK_LINES_SQL = r"""
+SELECT line_id, line FROM word_lines
+WHERE line IS NOT NULL AND regexp_matches(line, '[^\x00-\x20]')
+"""
+
+CLEAN_LINES_SQL = r"""
+SELECT line_id, trimmed, lower(replace(trimmed, '\', '')) AS lowered, length(trimmed)::INTEGER AS length
+FROM (SELECT line_id, regexp_replace(line, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS trimmed
+      FROM word_lines WHERE line IS NOT NULL)
+"""
+
+ROUTED_WORDS_SQL = ("SELECT word, count, (length(word) % 4)::INTEGER AS bucket FROM ("
+                    + WORD_COUNTS_SQL + ")")

@@ -200,3 +200,78 @@ def rebalance_lines(spark: SparkSession, tables_dir: str, n: int = 10,
     all_parts = spark.range(n).select(F.col("id").cast("int").alias("part_id"))
     return (all_parts.join(counts, "part_id", "left")
             .select("part_id", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
+
+
+# Reference SQL (DuckDB dialect). PARSED_ACCESS_LOG is a CTE shared by the
+# statements below.
+PARSED_ACCESS_LOG = r"""
+parsed AS (
+  SELECT line_id, f[1] AS ip, f[7] AS url, f[11] AS referrer, f[4] AS time_text, f[5] AS time_zone
+  FROM (SELECT line_id,
+               regexp_split_to_array(regexp_replace(line, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'),
+                                     '[ \t\n\r\f\x0B]+') AS f
+        FROM access_lines)
+  WHERE len(f) >= 11)
+"""
+
+PARSE_ACCESS_LOG_SQL = f"WITH {PARSED_ACCESS_LOG} SELECT line_id, ip, url, referrer FROM parsed"
+
+PAGE_VIEWS_SQL = (f"WITH {PARSED_ACCESS_LOG} SELECT count(*) FILTER "
+                  r"(WHERE url IS NOT NULL AND regexp_matches(url, '[^\x00-\x20]')) AS pv FROM parsed")
+
+UNIQUE_VISITORS_SQL = f"WITH {PARSED_ACCESS_LOG} SELECT count(DISTINCT ip) AS uv FROM parsed"
+
+DISTINCT_VISITOR_IPS_SQL = f"WITH {PARSED_ACCESS_LOG} SELECT DISTINCT ip FROM parsed"
+
+TOP_REFERRERS_SQL = (f"WITH {PARSED_ACCESS_LOG} SELECT referrer, count(*) AS count FROM parsed "
+                     "GROUP BY referrer ORDER BY count DESC, referrer LIMIT 6")
+
+TOP_PAGES_SQL = (f"WITH {PARSED_ACCESS_LOG} SELECT url, count(*) AS views FROM parsed "
+                 "GROUP BY url ORDER BY views DESC, url LIMIT 10")
+
+TOP_REFERRERS_PER_PAGE_SQL = f"""WITH {PARSED_ACCESS_LOG}
+SELECT url, rank::INTEGER AS rank, referrer, count FROM (
+  SELECT url, referrer, count,
+         row_number() OVER (PARTITION BY url ORDER BY count DESC, referrer) AS rank
+  FROM (SELECT url, referrer, count(*) AS count FROM parsed GROUP BY url, referrer))
+WHERE rank <= 3
+"""
+
+ACCESS_LOG_REPORT_SQL = f"""WITH {PARSED_ACCESS_LOG}
+SELECT 'pv' AS metric, NULL::VARCHAR AS item,
+       count(*) FILTER (WHERE url IS NOT NULL AND regexp_matches(url, '[^\\x00-\\x20]')) AS value FROM parsed
+UNION ALL SELECT 'uv', NULL, count(DISTINCT ip) FROM parsed
+UNION ALL SELECT * FROM (SELECT 'referrer', referrer, count(*) AS c FROM parsed
+                         GROUP BY referrer ORDER BY c DESC, referrer LIMIT 6)
+"""
+
+HOURLY_PV_UV_SQL = f"""WITH {PARSED_ACCESS_LOG}
+SELECT strftime(strptime(substr(time_text, 2), '%d/%b/%Y:%H:%M:%S'), '%Y-%m-%d %H') AS hour,
+       count(*) FILTER (WHERE url IS NOT NULL AND regexp_matches(url, '[^\\x00-\\x20]')) AS pv,
+       count(DISTINCT ip) AS uv
+FROM parsed GROUP BY hour
+"""
+
+VISITOR_SESSIONS_SQL = f"""WITH {PARSED_ACCESS_LOG},
+timed AS (
+  SELECT ip, timezone('UTC', strptime(substr(time_text, 2) || ' ' || replace(time_zone, ']', ''),
+                                      '%d/%b/%Y:%H:%M:%S %z')) AS ts FROM parsed),
+flagged AS (
+  SELECT ip, ts, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > INTERVAL 30 MINUTE
+                      THEN 1 ELSE 0 END AS new_session
+  FROM timed WINDOW w AS (PARTITION BY ip ORDER BY ts)),
+numbered AS (
+  SELECT ip, ts, sum(new_session) OVER (PARTITION BY ip ORDER BY ts
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+  FROM flagged)
+SELECT ip, min(ts) AS session_start, max(ts) AS session_end, count(*) AS requests
+FROM numbered GROUP BY ip, sid
+"""
+
+VISITOR_IPS_UNION_SQL = f"""WITH {PARSED_ACCESS_LOG}
+SELECT ip, count(*) AS occurrences FROM (
+  SELECT ip FROM parsed
+  UNION ALL
+  SELECT string_split(line, '|')[2] AS ip FROM hit_lines WHERE len(string_split(line, '|')) >= 2)
+GROUP BY ip
+"""
