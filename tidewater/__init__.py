@@ -14,3 +14,12 @@ Sub-packages:
 """
 
 __version__ = "0.1.0"
+
+import sys
+
+from pyspark import cloudpickle
+
+# Ship this package's Python functions (state functions, pandas UDFs, the
+# custom stream source) to executors by value, so workers need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -5,12 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def save_as_table(df: DataFrame, database: str, table: str) -> str:
-    """Save ``df`` as a managed catalog table, replacing any table of that name."""
+def save_as_table(df: DataFrame, database: str, table: str, location: str | None = None) -> str:
+    """Save ``df`` as a catalog table, replacing any table of that name.
+
+    With ``location`` the data goes to that (new) folder and the catalog
+    entry points at it; otherwise it is a managed table in the warehouse.
+    """
     spark = df.sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     name = f"`{database}`.`{table}`"
-    df.write.mode("overwrite").saveAsTable(name)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    writer = df.write.mode("overwrite").format("parquet")
+    if location:
+        writer = writer.option("path", location)
+    writer.saveAsTable(name)
     return name
 
 
