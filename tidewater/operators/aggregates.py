@@ -37,8 +37,18 @@ def group_rounded_avg(df: DataFrame, keys: Sequence[str], value: Column, out_col
 
 def group_collect_sorted(df: DataFrame, key: str, value: str, out_col: str,
                          descending: bool = True) -> DataFrame:
-    """Every value of a key in one sorted list, duplicates kept."""
-    return df.groupBy(key).agg(F.sort_array(F.collect_list(value), asc=not descending).alias(out_col))
+    """Every value of a key in one sorted list, duplicates kept.
+
+    Values are first counted per (key, value), so the per-key gather holds
+    one entry per distinct value (map-side combined), not one per row; the
+    list is then expanded from the sorted (value, count) pairs.
+    """
+    counted = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    pairs = counted.groupBy(key).agg(
+        F.sort_array(F.collect_list(F.struct(F.col(value).alias("v"), F.col("_n").alias("n"))),
+                     asc=not descending).alias("_pairs"))
+    expanded = F.flatten(F.transform("_pairs", lambda p: F.array_repeat(p["v"], p["n"].cast("int"))))
+    return pairs.select(key, expanded.alias(out_col))
 
 
 def fold_sum(df: DataFrame, value: Column, out_col: str) -> DataFrame:

@@ -116,31 +116,49 @@ def access_log_report(spark: SparkSession, tables_dir: str, k: int = 6) -> DataF
                                                F.col("count").alias("value")))
 
 
+# Request time as written in field 3: '[dd/Mon/yyyy:HH:mm:ss'.
+TIME_TEXT = r"^\[[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+# Offset as written in field 4: '+0800]'.
+ZONE_TEXT = r"^[+-][0-9]{4}\]\z"
+
+
+def _month_number(abbrev: F.Column) -> F.Column:
+    months = F.create_map(*[x for i, m in enumerate(MONTHS) for x in (F.lit(m), F.lit(i + 1))])
+    return months[abbrev]
+
+
 def local_hour_text(time_text: str) -> F.Column:
-    """'yyyy-MM-dd HH' from '[dd/Mon/yyyy:HH:mm:ss' by text rearrangement."""
-    pattern = r"^\[([0-9]{2})/([A-Za-z]{3})/([0-9]{4}):([0-9]{2}):[0-9]{2}:[0-9]{2}\z"
-    month_numbers = F.create_map(*[x for i, m in enumerate(MONTHS)
-                                   for x in (F.lit(m), F.lit(f"{i + 1:02d}"))])
+    """'yyyy-MM-dd HH' of the local request time, by fixed text positions."""
     col = F.col(time_text)
-    month = month_numbers[F.regexp_extract(col, pattern, 2)]
-    hour = F.concat(F.regexp_extract(col, pattern, 3), F.lit("-"), month, F.lit("-"),
-                    F.regexp_extract(col, pattern, 1), F.lit(" "), F.regexp_extract(col, pattern, 4))
-    return F.when(col.rlike(pattern) & month.isNotNull(), hour)
+    month = _month_number(F.substring(col, 5, 3))
+    hour = F.format_string("%s-%02d-%s %s", F.substring(col, 9, 4), month,
+                           F.substring(col, 2, 2), F.substring(col, 14, 2))
+    return F.when(col.rlike(TIME_TEXT) & month.isNotNull(), hour)
 
 
 def request_instant(time_text: str, time_zone: str) -> F.Column:
-    """The request time as an instant, from local time plus its offset."""
-    text = F.concat(F.substring(F.col(time_text), 2, 20), F.lit(" "),
-                    F.regexp_replace(F.col(time_zone), r"\]$", ""))
-    return F.try_to_timestamp(text, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
+    """The request time as an instant: local fields plus the written offset."""
+    col, zone = F.col(time_text), F.col(time_zone)
+    month = _month_number(F.substring(col, 5, 3))
+    offset = F.concat(F.substring(zone, 1, 3), F.lit(":"), F.substring(zone, 4, 2))
+    instant = F.try_make_timestamp(F.substring(col, 9, 4).cast("int"), month,
+                               F.substring(col, 2, 2).cast("int"), F.substring(col, 14, 2).cast("int"),
+                               F.substring(col, 17, 2).cast("int"), F.substring(col, 20, 2).cast("int"),
+                               offset)
+    return F.when(col.rlike(TIME_TEXT) & zone.rlike(ZONE_TEXT) & month.isNotNull(), instant)
 
 
 def hourly_pv_uv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Page views and distinct IPs per local hour of the log."""
+    """Page views and distinct IPs per local hour of the log.
+
+    Two aggregation levels, (hour, ip) then hour, give the distinct count
+    with map-side combining at both levels.
+    """
     rows = _parsed(spark, tables_dir, keep_time=True).withColumn("hour", local_hour_text("time_text"))
-    return (rows.where(F.col("hour").isNotNull()).groupBy("hour")
-            .agg(F.count_if(is_nonblank("url")).cast("bigint").alias("pv"),
-                 F.count_distinct("ip").alias("uv")))
+    per_ip = (rows.where(F.col("hour").isNotNull()).groupBy("hour", "ip")
+              .agg(F.count_if(is_nonblank("url")).alias("_pv")))
+    return per_ip.groupBy("hour").agg(F.sum("_pv").cast("bigint").alias("pv"),
+                                      F.count(F.lit(1)).alias("uv"))
 
 
 def sessionize(events: DataFrame, key: str, ts: str, gap_seconds: int = SESSION_GAP_SECONDS,

@@ -6,6 +6,7 @@ import tempfile
 import time
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -34,9 +35,23 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table; column pruning and filters reach the scan."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def load_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read one Parquet table; column pruning and filters reach the scan.
+
+    A table stored as fewer splits than the cluster has cores (one small
+    file, one row group) would run all per-row parsing in a few tasks; with
+    ``spread`` such a scan is redistributed round-robin over the default
+    parallelism and kept (memory, then disk) so that later filters are not
+    pushed back into the few scan tasks. Identical loads share one cached
+    copy. Large tables already have at least that many splits and are read
+    directly, with filters and column pruning reaching the scan.
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
+    return df
 
 
 def work_root(spark: SparkSession) -> str:
