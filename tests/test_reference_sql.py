@@ -37,6 +37,7 @@ CASES = [
     (orders.order_feed_dedup, orders.ORDER_FEED_DEDUP_SQL),
     (orders.order_time_labels, orders.ORDER_TIME_LABELS_SQL),
     (orders.order_amount_total, orders.ORDER_AMOUNT_TOTAL_SQL),
+    (orders.order_rejects_by_reason, orders.ORDER_REJECTS_BY_REASON_SQL),
     (staff.dept_avg_salary, staff.DEPT_AVG_SALARY_SQL),
     (staff.staff_dept_inner_join, staff.STAFF_DEPT_INNER_JOIN_SQL),
     (staff.dept_staff_left_join, staff.DEPT_STAFF_LEFT_JOIN_SQL),

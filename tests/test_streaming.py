@@ -107,3 +107,30 @@ def test_drain_on_marker_processes_everything(spark, scratch):
     out = streams.drain_on_marker(read_envelope_files(spark, f"{scratch}/in", 1), f"{scratch}/o",
                                   f"{scratch}/c", marker, poll_seconds=1)
     assert _as_dict(out) == _expected_totals(spark)
+
+
+def test_offset_ledger_resumes_from_saved_offsets(spark, scratch):
+    folder, ledger = f"{scratch}/in", f"{scratch}/ledger"
+    _land(spark, folder, BATCHES[:2])
+    first = streams.offset_ledger(read_envelope_files(spark, folder, 1), ledger, f"{scratch}/r1", f"{scratch}/c1")
+    assert {r.ledger_key: r.next_offset for r in first.collect()} == {"orders_0": 8}
+    _land(spark, folder, BATCHES[2:])
+    # A fresh checkpoint: only the ledger says where to start.
+    again = streams.offset_ledger(read_envelope_files(spark, folder, 1), ledger, f"{scratch}/r2", f"{scratch}/c2")
+    assert {r.ledger_key: r.next_offset for r in again.collect()} == {"orders_0": 12}
+    second_run = spark.read.parquet(f"{scratch}/r2")
+    assert {r.province_id: r.amt_total for r in second_run.collect()} == {1: 4.33, 3: 0.67}
+
+
+def test_batches_never_exceed_the_record_cap(spark, scratch):
+    folder = f"{scratch}/in"
+    rows = [r for b in BATCHES for r in b]
+    spark.createDataFrame(rows, ENVELOPE_SCHEMA).coalesce(1).write.option("maxRecordsPerFile", 3).parquet(folder)
+    cap = 6
+    env = read_envelope_files(spark, folder, max_files_per_trigger=cap // 3)
+    query = (env.writeStream.format("noop").option("checkpointLocation", f"{scratch}/c")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    sizes = [p["numInputRows"] for p in query.recentProgress]
+    assert sum(sizes) == len(rows)
+    assert max(sizes) <= cap

@@ -101,6 +101,18 @@ def quarantine_path(parsed_dir: str) -> str:
     return f"{parsed_dir}/status=rejected"
 
 
+def order_rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct rejected records per reason, with one sample raw value each.
+
+    A data-quality report over the same classification that feeds the
+    quarantine folder of ``parse_orders``.
+    """
+    rejected = classify_orders(dedupe_records(_feed(spark, tables_dir))).where(F.col("reason").isNotNull())
+    return rejected.groupBy("reason").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.min(F.make_valid_utf8(F.col("value").cast("string"))).alias("sample_value"))
+
+
 def province_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact order total per province over distinct valid records."""
     return province_totals_of(valid_orders(_feed(spark, tables_dir), keep_exact=True))
@@ -180,3 +192,26 @@ SELECT topic, "partition", "offset",
        (86400000000 - ((epoch_us("timestamp") + 28800000000) % 86400000000)) // 1000 AS ms_to_midnight
 FROM records
 """
+
+ORDER_REJECTS_BY_REASON_SQL = "WITH " + DISTINCT_RECORDS + r""",
+texts AS (
+  SELECT value, regexp_replace(regexp_replace(decode(value), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'),
+                               ',+$', '') AS t
+  FROM records),
+split AS (
+  SELECT value, t, list_transform(string_split(t, ','),
+                                   lambda x: regexp_replace(x, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS f
+  FROM texts),
+reasons AS (
+  SELECT value, CASE
+    WHEN value IS NULL THEN 'null value'
+    WHEN t = '' THEN 'blank value'
+    WHEN len(f) <> 3 THEN 'field count'
+    WHEN NOT regexp_matches(f[2], '^[+-]?[0-9]+$') OR TRY_CAST(f[2] AS INTEGER) IS NULL THEN 'bad province'
+    WHEN NOT regexp_matches(f[3], '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')
+         OR TRY_CAST(f[3] AS DECIMAL(18, 2)) IS NULL THEN 'bad amount'
+  END AS reason
+  FROM split)
+SELECT reason, count(*) AS records, min(decode(value)) AS sample_value
+FROM reasons WHERE reason IS NOT NULL GROUP BY reason
+"""

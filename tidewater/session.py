@@ -48,8 +48,13 @@ def load_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = T
     """
     df = spark.read.parquet(table_path(tables_dir, name))
     if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        try:
+            cores = spark.sparkContext.defaultParallelism
+            splits = df.rdd.getNumPartitions()
+        except Exception:
+            # Sessions without a local SparkContext (remote clients) keep the plain scan.
+            return df
+        if splits < cores:
             df = df.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
     return df
 
