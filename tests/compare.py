@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime
 import decimal
 import glob
+import io
 import math
 import os
 
@@ -64,3 +66,11 @@ def diff(a: list, b: list, limit: int = 5) -> str:
     only_a = [r for r in a if r not in sb][:limit]
     only_b = [r for r in b if r not in sa][:limit]
     return f"rows {len(a)} vs {len(b)}; only spark: {only_a}; only reference: {only_b}"
+
+
+def physical_plan(df) -> str:
+    """The text ``DataFrame.explain()`` prints for the physical plan."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()

@@ -2,6 +2,8 @@
 
 import random
 
+from compare import physical_plan
+
 from pyspark.sql import functions as F
 
 from tidewater.operators.joins import disjoint_segments, join_anti, join_anti_shuffle, range_lookup
@@ -37,8 +39,8 @@ def test_range_lookup_plan_has_no_nested_loop(spark):
     ranges = spark.createDataFrame([(1, 0, 10)], "range_id long, lo long, hi long").withColumn("neg_lo", -F.col("lo"))
     segments = disjoint_segments(ranges, "lo", "hi", ["neg_lo", "hi", "range_id"], ["range_id"])
     pts = spark.range(100).withColumnRenamed("id", "p")
-    plan = range_lookup(pts, "p", segments)._jdf.queryExecution().executedPlan().toString()
-    assert "NestedLoop" not in plan
+    plan = physical_plan(range_lookup(pts, "p", segments))
+    assert "NestedLoop" not in plan and "BroadcastHashJoin" in plan
 
 
 def test_group_top_n_ties_take_separate_places(spark):
@@ -49,7 +51,7 @@ def test_group_top_n_ties_take_separate_places(spark):
     assert got == [("a", 1, 5), ("a", 2, 5), ("a", 3, 5), ("b", 1, 1), ("c", 1, 9), ("c", 2, 3)]
     lists = {r.k: r.top for r in group_top_n_list(df, "k", "v", 3, "top").collect()}
     assert lists == {"a": [5, 5, 5], "b": [1], "c": [9, 3]}
-    assert "WindowGroupLimit" in ranked._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in physical_plan(ranked)
 
 
 def test_top_k_orders_and_limits(spark):

@@ -2,7 +2,6 @@
 
 import datetime
 
-from pyspark.sql import functions as F
 
 from tidewater.plans.events import event_fields, payload_items
 from tidewater.plans.orders import classify_orders, valid_orders
