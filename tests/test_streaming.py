@@ -134,3 +134,22 @@ def test_batches_never_exceed_the_record_cap(spark, scratch):
     sizes = [p["numInputRows"] for p in query.recentProgress]
     assert sum(sizes) == len(rows)
     assert max(sizes) <= cap
+
+
+def test_custom_source_reads_every_segment_once(spark, scratch):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from tidewater.streaming.custom_source import read_order_log
+
+    folder = os.path.join(scratch, "segments")
+    os.makedirs(folder)
+    schema = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()),
+                        ("partition", pa.int32()), ("offset", pa.int64()),
+                        ("timestamp", pa.timestamp("us", tz="UTC")), ("timestampType", pa.int32())])
+    for n, rows in enumerate(BATCHES):
+        cols = list(zip(*rows))
+        table = pa.Table.from_arrays([pa.array(c, type=f.type) for c, f in zip(cols, schema)], schema=schema)
+        pq.write_table(table, os.path.join(folder, f"segment-{n:08d}.parquet"))
+    out = streams.batch_output(read_order_log(spark, folder), f"{scratch}/o", f"{scratch}/c")
+    assert sorted(r.offset for r in out.collect()) == [0, 1, 3, 4, 6, 7, 8, 9, 11]

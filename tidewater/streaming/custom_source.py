@@ -1,10 +1,14 @@
 """A user-written stream source: an order log kept as Parquet segment files.
 
-Registered under the name ``order_log``. Options: ``path`` (folder of
-segment files) and ``maxFilesPerBatch``. The offset is the number of
-segment files consumed, in file-name order, so a restart resumes exactly
-after the last committed file. Segments are decoded in the tasks with
+Registered under the name ``order_log``. Option: ``path`` (folder of
+segment files). The offset is the number of segment files consumed, in
+file-name order, so a restart resumes exactly after the last committed
+file. Each segment becomes one input partition, decoded in its task with
 pyarrow and handed to Spark as Arrow record batches.
+
+The source always reports every available segment as its latest offset:
+with an ``availableNow`` trigger Spark asks for the latest offset once and
+stops there, so a per-batch cap inside the source would end the run early.
 """
 
 from __future__ import annotations
@@ -32,8 +36,6 @@ class OrderLogStreamReader(DataSourceStreamReader):
     def __init__(self, schema: StructType, options: dict):
         self.schema = schema
         self.folder = options["path"]
-        self.max_files = int(options.get("maxFilesPerBatch", "0")) or None
-        self.committed = 0
 
     def _segments(self) -> list[str]:
         names = sorted(n for n in os.listdir(self.folder) if n.endswith(".parquet"))
@@ -43,18 +45,15 @@ class OrderLogStreamReader(DataSourceStreamReader):
         return {"files": 0}
 
     def latestOffset(self) -> dict:
-        available = len(self._segments())
-        if self.max_files:
-            available = min(available, self.committed + self.max_files)
-        return {"files": available}
+        return {"files": len(self._segments())}
 
     def partitions(self, start: dict, end: dict):
-        self.committed = max(self.committed, start["files"])
         segments = self._segments()
         return [SegmentPartition(p) for p in segments[start["files"]:end["files"]]]
 
     def commit(self, end: dict) -> None:
-        self.committed = max(self.committed, end["files"])
+        # Segments are immutable log files; nothing to release.
+        return None
 
     def read(self, partition: SegmentPartition):
         import pyarrow.parquet as pq
@@ -77,10 +76,7 @@ class OrderLogSource(DataSource):
         return OrderLogStreamReader(schema, self.options)
 
 
-def read_order_log(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
+def read_order_log(spark: SparkSession, folder: str) -> DataFrame:
     """Register the ``order_log`` source and open it as a stream."""
     spark.dataSource.register(OrderLogSource)
-    reader = spark.readStream.format("order_log").option("path", folder)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerBatch", str(max_files_per_batch))
-    return reader.load()
+    return spark.readStream.format("order_log").option("path", folder).load()
