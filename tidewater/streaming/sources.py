@@ -23,6 +23,14 @@ def batch_record_cap(records_per_second_per_partition: int, partitions: int, bat
     return int(records_per_second_per_partition * partitions * batch_seconds)
 
 
+def files_per_trigger(batch_cap: int, records_per_file: int) -> int:
+    """Files one micro-batch may take so that it reads at most ``batch_cap``
+    records, when every file holds at most ``records_per_file`` records."""
+    if records_per_file > batch_cap:
+        raise ValueError("files hold more records than one batch may read")
+    return batch_cap // records_per_file
+
+
 def read_topic(spark: SparkSession, servers: str, topics: str, starting_offsets: str = "earliest",
                max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to message-log topics (needs the Kafka connector on the classpath).
