@@ -15,7 +15,7 @@ from tidewater.functions.numbers import DECIMAL_TEXT, INTEGER_TEXT
 from tidewater.functions.text import strip_controls
 from tidewater.functions.times import (local_day_key, local_time_text, millis_to_local_midnight,
                                        parse_offset_minutes)
-from tidewater.operators.aggregates import fold_sum
+from tidewater.operators.aggregates import fold_sum, fold_sum_tree
 from tidewater.session import load_table, new_run_dir
 
 RECORD_KEY = ["topic", "partition", "offset"]
@@ -133,10 +133,18 @@ def order_time_labels(spark: SparkSession, tables_dir: str, zone: str = "UTC+08:
                           millis_to_local_midnight("timestamp", offset).alias("ms_to_midnight"))
 
 
-def order_amount_total(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row: exact sum of all valid distinct order amounts (0 when none)."""
+def order_amount_total(spark: SparkSession, tables_dir: str, tree_fan_in: int | None = None) -> DataFrame:
+    """One row: exact sum of all valid distinct order amounts (0 when none).
+
+    With ``tree_fan_in`` the fold merges partial sums in an extra level of
+    that many buckets before the final sum.
+    """
     orders = valid_orders(_feed(spark, tables_dir), keep_exact=True)
-    return fold_sum(orders, F.col("amount_exact"), "total_amount").select(
+    if tree_fan_in:
+        total = fold_sum_tree(orders, F.col("amount_exact"), "total_amount", tree_fan_in)
+    else:
+        total = fold_sum(orders, F.col("amount_exact"), "total_amount")
+    return total.select(
         F.col("total_amount").cast("double").alias("total_amount"))
 
 

@@ -81,6 +81,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, never reused folder name under the work root for one run."""
+    """A fresh, never reused folder under the work root for one run; the name
+    ends with the run time in epoch milliseconds."""
     stamp = int(time.time() * 1000)
-    return f"{work_root(spark)}/{label}-{stamp}-{uuid.uuid4().hex[:8]}"
+    return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:8]}-{stamp}"

@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def scan_collection(spark: SparkSession, rows: list, schema: StructType | str) -> DataFrame:
+    """Literal rows as a table with an explicit schema (small inputs only)."""
+    return spark.createDataFrame(rows, schema)
+
+
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
     """One row per line (column ``value``); gzip and nested folders are read transparently."""
     return spark.read.option("recursiveFileLookup", "true").text(path)
