@@ -15,14 +15,18 @@ def build_session(app_name: str = "tidewater", master: str | None = None,
     """Create (or reuse) a session with the settings the jobs assume.
 
     Adaptive execution re-plans joins and shuffle widths at run time; the
-    session time zone is UTC so that timestamps print the same everywhere.
+    session time zone is UTC so that timestamps print the same everywhere;
+    stream state lives in RocksDB, which keeps large window and
+    deduplication state off the JVM heap.
     """
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.ui.enabled", "false"))
+               .config("spark.ui.enabled", "false")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"))
     if master:
         builder = builder.master(master)
     if shuffle_partitions:

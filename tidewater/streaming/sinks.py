@@ -15,9 +15,15 @@ def per_batch_parquet(out_dir: str, skip_empty: bool = True) -> Callable[[DataFr
     empty batches write nothing.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        if skip_empty and batch.isEmpty():
-            return
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        # Kept for the call, so the emptiness check and the write share one
+        # execution of the micro-batch plan.
+        batch.persist()
+        try:
+            if skip_empty and batch.isEmpty():
+                return
+            batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
     return write
 
 
