@@ -148,7 +148,7 @@ def order_amount_total(spark: SparkSession, tables_dir: str, tree_fan_in: int |
         F.col("total_amount").cast("double").alias("total_amount"))
 
 
-def order_amount_quantiles_approx(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
+def order_amount_quantiles_approx(spark: SparkSession, tables_dir: str, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 90th percentile of amount per province.
 
     ``percentile_approx`` keeps a bounded sketch per province and returns
