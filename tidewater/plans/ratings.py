@@ -90,10 +90,18 @@ def movie_rating_stats(spark: SparkSession, tables_dir: str, min_count: int = 10
     return spark.sql(MOVIE_RATING_STATS_SQL.format(view=RATINGS_VIEW, min_count=int(min_count)))
 
 
-def movie_distinct_raters_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct raters per movie (bounded state per movie)."""
+def movie_distinct_raters_approx(spark: SparkSession, tables_dir: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct raters per movie with a mergeable HLL sketch.
+
+    The sketch keeps a near-exact list of hashed users while a movie has few
+    raters and switches to 2^lg_k registers beyond that (about 0.8% error
+    at lg_k = 14), so small and large movies both stay within a few percent
+    and state per movie stays bounded. (A register-only estimator would let
+    two raters of a small movie share a register and undercount it.)
+    """
+    sketch = F.hll_sketch_agg("user_id", lg_k)
     return (_ratings(spark, tables_dir).groupBy("movie_id")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("raters")))
+            .agg(F.hll_sketch_estimate(sketch).cast("double").alias("raters")))
 
 
 def ratings_parquet_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -61,10 +61,11 @@ def unique_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _parsed(spark, tables_dir).agg(F.count_distinct("ip").alias("uv"))
 
 
-def unique_visitors_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.005) -> DataFrame:
-    """One row: HyperLogLog++ estimate of distinct IPs (fixed-size state, mergeable)."""
+def unique_visitors_approx(spark: SparkSession, tables_dir: str, lg_k: int = 16) -> DataFrame:
+    """One row: HLL-sketch estimate of distinct IPs (about 0.4% error at
+    lg_k = 16), with fixed-size, mergeable state per task."""
     return _parsed(spark, tables_dir).agg(
-        F.approx_count_distinct("ip", rsd).cast("double").alias("uv"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("ip", lg_k)).cast("double").alias("uv"))
 
 
 def distinct_visitor_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
