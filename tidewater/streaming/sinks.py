@@ -59,3 +59,9 @@ def run_to_completion(writer, checkpoint: str, trigger: dict | None = None) -> N
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def to_console(stream: DataFrame, output_mode: str = "update", trigger: dict | None = None):
+    """Print each batch's rows (a debugging sink); returns the running query."""
+    writer = stream.writeStream.format("console").outputMode(output_mode).option("truncate", "false")
+    return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
