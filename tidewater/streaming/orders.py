@@ -21,7 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tidewater.functions.times import local_day_key, parse_offset_minutes
 from tidewater.plans.orders import RECORD_KEY, classify_orders
 from tidewater.sources.jdbc import execute_statements, table_exists, upsert_jdbc, write_jdbc
-from tidewater.streaming.sinks import (last_batch, latest_per_key, per_batch_parquet, read_batches,
+from tidewater.streaming.sinks import (kept, last_batch, latest_per_key, per_batch_parquet, read_batches,
                                        run_to_completion)
 
 DEDUP_DELAY = "1 day"
@@ -217,12 +217,13 @@ def latest_window_to_jdbc(envelope: DataFrame, url: str, table: str, checkpoint:
               .select(F.col("w.start").alias("window_start"), "province_id", "count"))
 
     def replace_with_newest(batch: DataFrame, batch_id: int) -> None:
-        newest = batch.agg(F.max("window_start").alias("_newest"))
-        rows = (batch.join(newest, F.col("window_start") == F.col("_newest"))
-                .select(F.col("province_id").alias("provinceId"), "count"))
-        if rows.isEmpty():
-            return
-        write_jdbc(rows, url, table, mode="overwrite", properties={"truncate": "true"})
+        with kept(batch) as closed:
+            newest = closed.agg(F.max("window_start").alias("_newest"))
+            rows = (closed.join(newest, F.col("window_start") == F.col("_newest"))
+                    .select(F.col("province_id").alias("provinceId"), "count"))
+            if rows.isEmpty():
+                return
+            write_jdbc(rows, url, table, mode="overwrite", properties={"truncate": "true"})
 
     run_to_completion(counts.writeStream.outputMode("append").foreachBatch(replace_with_newest),
                       checkpoint, trigger)
@@ -249,9 +250,10 @@ def upsert_totals_to_jdbc(envelope: DataFrame, url: str, table: str, checkpoint:
     totals = _as_double_total(_totals(stream_orders(envelope)), "order_amt")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        upsert_jdbc(batch, url, table, ["province_id"], ["order_amt"], staging)
+        with kept(batch) as totals_now:
+            if totals_now.isEmpty():
+                return
+            upsert_jdbc(totals_now, url, table, ["province_id"], ["order_amt"], staging)
 
     run_to_completion(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger)
     return spark.read.jdbc(url, table, properties={}).select(
@@ -283,15 +285,16 @@ def offset_ledger(envelope: DataFrame, ledger_dir: str, results_dir: str, checkp
              .drop("next_offset"))
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        orders = classify_orders(batch.dropDuplicates(RECORD_KEY)).where(F.col("reason").isNull())
-        per_batch_parquet(results_dir)(orders.groupBy("province_id")
-                                       .agg(F.sum("amount_exact").cast("double").alias("amt_total")), batch_id)
-        seen = batch.groupBy("ledger_key").agg((F.max("offset") + 1).alias("next_offset"))
-        merged = (read_ledger(spark, ledger_dir).unionByName(seen)
-                  .groupBy("ledger_key").agg(F.max("next_offset").alias("next_offset")))
-        merged.coalesce(1).write.mode("overwrite").parquet(f"{ledger_dir}/version={batch_id:012d}")
+        with kept(batch) as records:
+            if records.isEmpty():
+                return
+            orders = classify_orders(records.dropDuplicates(RECORD_KEY)).where(F.col("reason").isNull())
+            totals = orders.groupBy("province_id").agg(F.sum("amount_exact").cast("double").alias("amt_total"))
+            per_batch_parquet(results_dir)(totals, batch_id)
+            seen = records.groupBy("ledger_key").agg((F.max("offset") + 1).alias("next_offset"))
+            merged = (read_ledger(spark, ledger_dir).unionByName(seen)
+                      .groupBy("ledger_key").agg(F.max("next_offset").alias("next_offset")))
+            merged.coalesce(1).write.mode("overwrite").parquet(f"{ledger_dir}/version={batch_id:012d}")
 
     run_to_completion(fresh.writeStream.foreachBatch(commit), checkpoint, trigger)
     return read_ledger(spark, ledger_dir)

@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+@contextmanager
+def kept(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a micro-batch for the duration of a ``foreachBatch`` call, so
+    several actions on it share one execution of the batch plan."""
+    batch.persist()
+    try:
+        yield batch
+    finally:
+        batch.unpersist()
+
+
 def per_batch_parquet(out_dir: str, skip_empty: bool = True) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function writing each batch to ``out_dir/batch_id=N``.
 
@@ -15,15 +27,10 @@ def per_batch_parquet(out_dir: str, skip_empty: bool = True) -> Callable[[DataFr
     empty batches write nothing.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Kept for the call, so the emptiness check and the write share one
-        # execution of the micro-batch plan.
-        batch.persist()
-        try:
-            if skip_empty and batch.isEmpty():
+        with kept(batch) as rows:
+            if skip_empty and rows.isEmpty():
                 return
-            batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+            rows.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
     return write
 
 
