@@ -212,7 +212,10 @@ def rebalance_lines(spark: SparkSession, tables_dir: str, n: int = 10,
     read back from the files (file names carry the output number).
     """
     target = out_dir or new_run_dir(spark, "rebalanced-lines")
-    write_parquet(rebalance(load_table(spark, tables_dir, "access_lines"), n), target)
+    # The round-robin shuffle already spreads the rows; reading the table as
+    # stored keeps each output within one row per input split of the mean.
+    lines = load_table(spark, tables_dir, "access_lines", spread=False)
+    write_parquet(rebalance(lines, n), target)
     written = spark.read.parquet(target).select(
         F.regexp_extract(F.col("_metadata.file_name"), r"^part-([0-9]+)", 1).cast("int").alias("part_id"))
     counts = written.groupBy("part_id").agg(F.count(F.lit(1)).alias("rows"))
