@@ -74,3 +74,17 @@ def test_folds_agree_and_empty_gives_zero(spark):
     assert fold_sum_tree(df, F.col("v"), "s").first().s == 55
     empty = df.where("v < 0")
     assert fold_sum(empty, F.col("v"), "s").first().s == 0
+
+
+def test_null_safe_joins_match_null_keys(spark):
+    from tidewater.operators.joins import join_inner, join_left_outer
+
+    left = spark.createDataFrame([(1, "a"), (None, "b"), (2, "c")], "k int, l string")
+    right = spark.createDataFrame([(1, "x"), (None, "y")], "k int, r string")
+    plain = sorted((r.l, r.r) for r in join_inner(left, right, ["k"]).collect())
+    safe = sorted((r.l, r.r) for r in join_inner(left, right, ["k"], null_safe=True).collect())
+    assert plain == [("a", "x")]
+    assert safe == [("a", "x"), ("b", "y")]
+    outer = sorted((r.l, r.r or "-") for r in join_left_outer(left, right, ["k"], null_safe=True).collect())
+    assert outer == [("a", "x"), ("b", "y"), ("c", "-")]
+    assert join_left_outer(left, right, ["k"], null_safe=True).columns == ["k", "l", "r"]

@@ -43,9 +43,11 @@ def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return word_count(_lines(spark, tables_dir), "line")
 
 
-def top_words(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
-    """The ``k`` most frequent words; ties by word in code-point order."""
-    return top_k(word_counts(spark, tables_dir), [F.col("count").desc(), F.col("word").asc()], k)
+def top_words(spark: SparkSession, tables_dir: str, k: int = 3, ties_descending: bool = False) -> DataFrame:
+    """The ``k`` most frequent words; ties by word in code-point order
+    (ascending, or descending with ``ties_descending``)."""
+    tie = F.col("word").desc() if ties_descending else F.col("word").asc()
+    return top_k(word_counts(spark, tables_dir), [F.col("count").desc(), tie], k)
 
 
 def tokenize_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
