@@ -64,10 +64,15 @@ def classify_orders(envelope: DataFrame) -> DataFrame:
 
 
 def valid_orders(envelope: DataFrame, keep_exact: bool = False) -> DataFrame:
-    """Valid orders of distinct records."""
-    orders = classify_orders(dedupe_records(envelope)).where(F.col("reason").isNull())
+    """Valid orders of distinct records.
+
+    Redelivered copies are byte-identical, so records are parsed and
+    filtered map-side first and only valid orders, with just the columns
+    needed, cross the deduplicating shuffle.
+    """
     cols = ORDER_COLUMNS + (["amount_exact"] if keep_exact else [])
-    return orders.select(*cols)
+    orders = classify_orders(envelope).where(F.col("reason").isNull()).select(*cols)
+    return orders.dropDuplicates(RECORD_KEY)
 
 
 def province_totals_of(orders: DataFrame) -> DataFrame:

@@ -32,11 +32,25 @@ def deduped(envelope: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
     return envelope.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(RECORD_KEY)
 
 
-def stream_orders(envelope: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Valid distinct orders of an envelope stream (``timestamp`` kept as event time)."""
-    parsed = classify_orders(deduped(envelope, delay)).where(F.col("reason").isNull())
-    return parsed.select("topic", "partition", "offset", "order_id", "province_id", "amount",
-                         "amount_exact", "timestamp")
+ORDER_STREAM_COLUMNS = ["topic", "partition", "offset", "order_id", "province_id", "amount",
+                        "amount_exact", "timestamp"]
+
+
+def stream_orders(envelope: DataFrame, delay: str = DEDUP_DELAY, every_record_moves_time: bool = False) -> DataFrame:
+    """Valid distinct orders of an envelope stream (``timestamp`` kept as event time).
+
+    By default records are parsed before deduplication (copies are
+    identical), so only valid orders enter the deduplication state; the
+    validity filter then sits below the watermark, so only valid orders
+    advance event time. With ``every_record_moves_time`` records are
+    deduplicated first and every record, valid or not, advances it.
+    """
+    if every_record_moves_time:
+        parsed = classify_orders(deduped(envelope, delay)).where(F.col("reason").isNull())
+        return parsed.select(*ORDER_STREAM_COLUMNS)
+    parsed = (classify_orders(envelope.withWatermark("timestamp", delay))
+              .where(F.col("reason").isNull()).select(*ORDER_STREAM_COLUMNS))
+    return parsed.dropDuplicatesWithinWatermark(RECORD_KEY)
 
 
 def _totals(orders: DataFrame) -> DataFrame:
@@ -204,14 +218,15 @@ def latest_window_to_jdbc(envelope: DataFrame, url: str, table: str, checkpoint:
                           trigger: dict | None = None) -> DataFrame:
     """Keep a SQL table holding the newest closed, non-empty window's counts.
 
-    Windows are emitted in append mode (closed by the watermark); each batch
-    replaces the table's rows with its newest window. A batch without closed
-    windows leaves the table untouched.
+    Windows are emitted in append mode (closed by the watermark, which every
+    record advances, valid or not); each batch replaces the table's rows with
+    its newest window. A batch without closed windows leaves the table
+    untouched.
     """
     spark = envelope.sparkSession
     if not table_exists(spark, url, table):
         execute_statements(spark, url, [WINDOW_TABLE_DDL.format(table=table)])
-    counts = (stream_orders(envelope, delay)
+    counts = (stream_orders(envelope, delay, every_record_moves_time=True)
               .groupBy(F.window("timestamp", size, slide).alias("w"), "province_id")
               .agg(F.count(F.lit(1)).alias("count"))
               .select(F.col("w.start").alias("window_start"), "province_id", "count"))
