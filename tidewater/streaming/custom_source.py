@@ -1,7 +1,8 @@
 """A user-written stream source: an order log kept as Parquet segment files.
 
 Registered under the name ``order_log``. Option: ``path`` (folder of
-segment files). The offset is the number of segment files consumed, in
+segment files, a local path or a URI that pyarrow's file systems read, such
+as ``s3://`` or ``hdfs://``). The offset is the number of segment files consumed, in
 file-name order, so a restart resumes exactly after the last committed
 file. Each segment becomes one input partition, decoded in its task with
 pyarrow and handed to Spark as Arrow record batches.
@@ -13,12 +14,11 @@ stops there, so a per-batch cap inside the source would end the run early.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
 
+from tidewater.streaming.paths import filesystem, list_files
 from tidewater.streaming.sources import ENVELOPE_SCHEMA
 
 
@@ -38,8 +38,7 @@ class OrderLogStreamReader(DataSourceStreamReader):
         self.folder = options["path"]
 
     def _segments(self) -> list[str]:
-        names = sorted(n for n in os.listdir(self.folder) if n.endswith(".parquet"))
-        return [os.path.join(self.folder, n) for n in names]
+        return [path for _, path in list_files(self.folder, ".parquet")]
 
     def initialOffset(self) -> dict:
         return {"files": 0}
@@ -58,7 +57,8 @@ class OrderLogStreamReader(DataSourceStreamReader):
     def read(self, partition: SegmentPartition):
         import pyarrow.parquet as pq
 
-        table = pq.read_table(partition.path, columns=[f.name for f in ENVELOPE_SCHEMA.fields])
+        fs, _ = filesystem(self.folder)
+        table = pq.read_table(partition.path, columns=[f.name for f in ENVELOPE_SCHEMA.fields], filesystem=fs)
         yield from table.to_batches()
 
 

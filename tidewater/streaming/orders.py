@@ -9,7 +9,6 @@ real records (hours here), otherwise late originals would be dropped.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import pandas as pd
@@ -21,6 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tidewater.functions.times import local_day_key, parse_offset_minutes
 from tidewater.plans.orders import RECORD_KEY, classify_orders
 from tidewater.sources.jdbc import execute_statements, table_exists, upsert_jdbc, write_jdbc
+from tidewater.streaming.paths import path_exists
 from tidewater.streaming.sinks import (kept, last_batch, latest_per_key, per_batch_parquet, read_batches,
                                        run_to_completion)
 
@@ -346,7 +346,7 @@ def drain_on_marker(envelope: DataFrame, out_dir: str, checkpoint: str, marker:
               .option("checkpointLocation", checkpoint))
     query = writer.trigger(processingTime=batch_interval).start()
     try:
-        while query.isActive and not os.path.exists(marker):
+        while query.isActive and not path_exists(marker):
             query.awaitTermination(poll_seconds)
     finally:
         query.stop()
