@@ -1,9 +1,9 @@
 """Streaming order jobs over the message-log envelope.
 
-All share one front end: a watermark on the record time bounds the
-deduplication state (a redelivered copy is dropped while its original is
-remembered, or as a late record after), then the same parser as the batch
-jobs keeps valid orders. The watermark delay must exceed the lateness of
+All share one front end (``stream_orders``): the batch jobs' parser keeps
+valid orders, and a watermark on the record time bounds the deduplication
+state (a redelivered copy is dropped while its original is remembered, or
+as a late record after). The watermark delay must exceed the lateness of
 real records (hours here), otherwise late originals would be dropped.
 """
 
@@ -73,9 +73,11 @@ def topic_decode(envelope: DataFrame, out_dir: str, checkpoint: str) -> DataFram
 def offset_ranges(envelope: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
     """Per batch: smallest offset and largest offset + 1 of each topic partition;
     returned merged over all batches. Every record counts, valid or not."""
-    ranges = (lambda batch, batch_id: per_batch_parquet(out_dir)(
-        batch.groupBy("topic", "partition").agg(F.min("offset").alias("from_offset"),
-                                                (F.max("offset") + 1).alias("until_offset")), batch_id))
+    def ranges(batch: DataFrame, batch_id: int) -> None:
+        per_partition = batch.groupBy("topic", "partition").agg(
+            F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"))
+        per_batch_parquet(out_dir)(per_partition, batch_id)
+
     run_to_completion(envelope.writeStream.foreachBatch(ranges), checkpoint)
     rows = read_batches(envelope.sparkSession, out_dir)
     return rows.groupBy("topic", "partition").agg(F.min("from_offset").alias("from_offset"),
