@@ -36,3 +36,17 @@ def test_department_join_never_shuffles_staff(spark, data_root):
     plan = physical_plan(staff.dept_staff_left_join(spark, _tables(data_root)))
     assert "SortMergeJoin" not in plan
     assert plan.count("BroadcastHashJoin") == 2
+
+
+def test_hit_side_is_never_shuffled_before_counting(spark, data_root):
+    from tidewater.plans.iplocation import locate
+
+    tables = _tables(data_root)
+    hits = spark.read.parquet(f"{tables}/hit_lines.parquet")
+    ranges = spark.read.parquet(f"{tables}/ip_ranges.parquet")
+    counts = locate(hits, ranges).groupBy("province").agg(F.count(F.lit(1)).alias("hits"))
+    plan = physical_plan(counts)
+    assert "BroadcastHashJoin" in plan and "NestedLoop" not in plan
+    # The only hash shuffle is the one after the partial count.
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "partial_count" in plan
