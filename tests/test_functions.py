@@ -1,4 +1,4 @@
-"""Column expressions on hand-built rows, including odd ones."""
+"""Column expressions on hand-built rows, including odd ones (made up for the tests)."""
 
 import datetime
 

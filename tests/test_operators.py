@@ -1,4 +1,4 @@
-"""Operators against brute-force versions on small hand-built tables."""
+"""Operators against brute-force versions on small hand-built tables (made up for the tests)."""
 
 import random
 

@@ -1,4 +1,7 @@
-"""Record parsers and jobs on small hand-built tables with odd rows."""
+"""Record parsers and jobs on small hand-built tables with odd rows.
+
+All lines here, including the malformed ones, are made up for the tests.
+"""
 
 import datetime
 

@@ -1,4 +1,4 @@
-"""Readers and writers round-trip small hand-built tables."""
+"""Readers and writers round-trip small hand-built tables (made up for the tests)."""
 
 import io
 import os

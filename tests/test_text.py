@@ -1,4 +1,4 @@
-"""Word counting and line cleaning on hand-built lines with odd rows."""
+"""Word counting and line cleaning on hand-built lines with odd rows (made up for the tests)."""
 
 import unicodedata
 
