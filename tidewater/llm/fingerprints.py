@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tidewater.llm.neighbours import map_with_next
+from tidewater.llm.worker import portions
 
 BUCKETS = 256
 # Pairs of earlier bytes that form a triplet with the last byte of a window.
@@ -66,7 +67,7 @@ def likeness(one: str, other: str) -> float:
 def fingerprint_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key, fingerprint`` for each row; null texts have the fingerprint of the empty text."""
     def digest(batches):
-        for batch in batches:
+        for batch in portions(batches):
             found = [fingerprint((body or "").encode()) for body in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.string())], ["key", "fingerprint"])
 

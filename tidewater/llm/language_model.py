@@ -3,8 +3,8 @@
 A word's probability is that of its class, given the words before it, times its
 share of the class. Classes are the commonest words, one each, and the
 commonest endings, which tell language and part of speech. Class probabilities
-are a softmax over hashed features: the last one and two classes, classes
-further back, and the last word. Tasks run gradient steps over all their
+are a softmax over hashed features: the last two classes as a pair, the second and
+third last alone (skips), and the last word. Tasks run gradient steps over all their
 training texts, and the mean of their weights is the model.
 """
 
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.storage import stored
+from tidewater.llm.worker import portions
 
 # Words whose counts every worker holds; the counts of others are joined.
 FREQUENT_WORDS = 1 << 18
@@ -59,7 +60,7 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()),
                                                pa.array(list(seen.values()), pa.int64())], ["word", "n"])
 
-        for batch in batches:
+        for batch in portions(batches):
             for body in batch.column(0).to_pylist():
                 seen.update(tokens(body))
             if len(seen) > _FLUSH:
@@ -127,7 +128,7 @@ def _coded(model: Model, texts: list[str | None]) -> tuple[np.ndarray, np.ndarra
 
 
 def _features(text: np.ndarray, numbers: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """Five feature numbers for each token, from tokens before it in its text."""
+    """Four feature numbers for each token, from tokens before it in its text."""
     def back(values: np.ndarray, by: int) -> np.ndarray:
         moved = np.full(len(values), CLASSES, np.int64)
         moved[by:] = np.where(text[by:] == text[:-by], values[:-by], CLASSES) if len(values) > by else moved[by:]
@@ -135,7 +136,8 @@ def _features(text: np.ndarray, numbers: np.ndarray, classes: np.ndarray) -> np.
 
     one, two, three = (back(classes, by) for by in (1, 2, 3))
     word = back(np.where(numbers < 0, classes, numbers + CLASSES + 1), 1)
-    keys = np.stack([one, two, three, one * (CLASSES + 1) + two, word], 1) * 5 + np.arange(5)
+    # The last word comes with its class, and the last two classes as a pair.
+    keys = np.stack([two, three, one * (CLASSES + 1) + two, word], 1) * 4 + np.arange(4)
     return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(50)).astype(np.int64)
 
 
@@ -157,22 +159,22 @@ def _train(docs: DataFrame, text: str, model: Model) -> np.ndarray:
         known = Model(*shared.value)
         weights = np.zeros((FEATURES, CLASSES), np.float32)
         squares, seen = np.full(FEATURES, 1e-6, np.float32), np.zeros(FEATURES, np.float32)
-        for batch in batches:
-            bodies = batch.column(0).to_pylist()
-            for low in range(0, len(bodies), 256):
-                line, numbers, classes, _ = _coded(known, bodies[low:low + 256])
-                features = _features(line, numbers, classes)
-                for at in range(0, len(classes), BATCH):
-                    part, truth = features[at:at + BATCH], classes[at:at + BATCH]
-                    slope = np.exp(_class_scores(weights, known.prior, part))
-                    slope[np.arange(len(truth)), truth] -= 1
-                    for k in range(part.shape[1]):
-                        order = np.argsort(part[:, k])
-                        rows, first, times = np.unique(part[order, k], return_index=True, return_counts=True)
-                        step = np.add.reduceat(slope[order], first, axis=0)
-                        squares[rows] += (step * step).sum(1)
-                        seen[rows] += times
-                        weights[rows] -= RATE * step / np.sqrt(squares[rows])[:, None]
+        for batch in portions(batches):
+            line, numbers, classes, _ = _coded(known, batch.column(0).to_pylist())
+            features = _features(line, numbers, classes)
+            for at in range(0, len(classes), BATCH):
+                part, truth = features[at:at + BATCH], classes[at:at + BATCH]
+                slope = np.exp(_class_scores(weights, known.prior, part))
+                slope[np.arange(len(truth)), truth] -= 1
+                for k in range(part.shape[1]):
+                    order = np.argsort(part[:, k])
+                    met = part[order, k]
+                    first = np.flatnonzero(np.append(True, met[1:] != met[:-1]))
+                    rows, times = met[first], np.diff(np.append(first, len(met)))
+                    step = np.add.reduceat(slope[order], first, axis=0)
+                    squares[rows] += (step * step).sum(1)
+                    seen[rows] += times
+                    weights[rows] -= RATE * step / np.sqrt(squares[rows])[:, None]
         yield pa.RecordBatch.from_arrays(
             [pa.array([np.column_stack([weights * seen[:, None], seen]).tobytes()], pa.binary())], ["sums"])
 
@@ -203,25 +205,21 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     def score(batches):
         model = Model(*shared.value)
         logs = np.log10(model.counts + 1)
-        for batch in batches:
-            bodies, parts = batch.column(1).to_pylist(), []
-            for low in range(0, len(bodies), 256):
-                line, numbers, classes, others = _coded(model, bodies[low:low + 256])
-                features = _features(line, numbers, classes)
-                chosen = np.concatenate([
-                    _class_scores(model.weights, model.prior, features[at:at + BATCH])[
-                        np.arange(len(classes[at:at + BATCH])), classes[at:at + BATCH]]
-                    for at in range(0, len(classes), BATCH)])
-                frequent = numbers >= 0
-                words = np.where(frequent, logs[numbers] if len(logs) else 0.0, 0.0)
-                parts.append((np.bincount(line), np.bincount(line, frequent),
-                              np.bincount(line, words),
-                              np.bincount(line, chosen / np.log(10) - model.log_sizes[classes]), others))
+        for batch in portions(batches):
+            line, numbers, classes, others = _coded(model, batch.column(1).to_pylist())
+            features, rows = _features(line, numbers, classes), batch.num_rows
+            chosen = np.concatenate([
+                _class_scores(model.weights, model.prior, features[at:at + BATCH])[
+                    np.arange(len(classes[at:at + BATCH])), classes[at:at + BATCH]]
+                for at in range(0, len(classes), BATCH)])
+            frequent = numbers >= 0
+            words = np.where(frequent, logs[numbers] if len(logs) else 0.0, 0.0)
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), batch.column(2),
-                *[pa.array(np.concatenate([p[k] for p in parts]).astype(kind) if parts else [], t)
-                  for k, (kind, t) in enumerate([(np.int64, pa.int64())] * 2 + [(np.float64, pa.float64())] * 2)],
-                pa.array([words for p in parts for words in p[4]], pa.list_(pa.binary()))], names)
+                batch.column(0), batch.column(2), pa.array(np.bincount(line, minlength=rows)),
+                pa.array(np.bincount(line, frequent, rows).astype(np.int64)),
+                pa.array(np.bincount(line, words, rows)),
+                pa.array(np.bincount(line, chosen / np.log(10) - model.log_sizes[classes], rows)),
+                pa.array(others, pa.list_(pa.binary()))], names)
 
     names = ["key", "in_training", "n_tokens", "frequent", "word_logs", "class_logs", "others"]
     kind = docs.schema[key].dataType.simpleString()

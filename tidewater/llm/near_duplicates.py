@@ -1,6 +1,8 @@
 """Link texts whose shingle sets have a high Jaccard similarity, and group linked texts.
 
-Texts with equal sets count once. Shingles are ordered rare first, and only
+Texts with equal sets count once. Shingles are ordered rare first (those found
+often last, and among the others long ones first, since common words are
+short), and only
 the first few of each set, its prefix, can tell linked sets apart: two sets
 over the limit share a prefix shingle. Sets that share one and have similar
 sizes meet in a cell. Length, position and the spread of the remaining shingles rule out
@@ -13,21 +15,24 @@ That finds every group without comparing all pairs in a large set of copies.
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
+import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import components
-from tidewater.llm.shingles import shingle_set
+from tidewater.llm.shingles import shingle_runs, shingle_set
 from tidewater.llm.storage import stored
+from tidewater.llm.worker import portions
 
 # A shingle is frequent when it makes up at least one part in so many of all shingles.
-FREQUENT_SHARE = 1 << 20
-# Ranges of hash values for which sets keep counts.
-SPREAD = 8
+FREQUENT_SHARE = 1 << 19
+# Ranges of hash values for which sets keep counts, up to 255 in each.
+SPREAD = 64
+# How often a cell's members are compared with a single one before groups are compared.
+LEAD_TURNS = 1
 
 
 def frequent_shingles(docs: DataFrame, text: str, size: int, share: int = FREQUENT_SHARE) -> tuple:
@@ -36,14 +41,23 @@ def frequent_shingles(docs: DataFrame, text: str, size: int, share: int = FREQUE
     frequent in their part. The counts order shingles; they don't affect results."""
     def count(batches):
         keys, counts, total = np.zeros(0, np.uint64), np.zeros(0, np.int64), 0
-        for batch in batches:
-            sets = [shingle_set(body, size) for body in batch.column(0).to_pylist()]
-            total += sum(map(len, sets))
-            new, n = np.unique(np.concatenate([*sets, keys[:0]]), return_counts=True)
-            keys, back = np.unique(np.concatenate([keys, new]), return_inverse=True)
-            counts = np.bincount(back, np.concatenate([counts, n]), len(keys)).astype(np.int64)
-            if len(keys) > 4 * share:
-                keys, counts = keys[counts * share >= total], counts[counts * share >= total]
+        waiting: list[np.ndarray] = []
+
+        def add_up():
+            new, n = np.unique(np.concatenate([keys[:0], *waiting]), return_counts=True)
+            waiting.clear()
+            merged, back = np.unique(np.concatenate([keys, new]), return_inverse=True)
+            return merged, np.bincount(back, np.concatenate([counts, n]), len(merged)).astype(np.int64)
+
+        for batch in portions(batches):
+            waiting.extend(shingle_set(body, size) for body in batch.column(0).to_pylist())
+            if sum(map(len, waiting)) > share:
+                total += sum(map(len, waiting))
+                keys, counts = add_up()
+                if len(keys) > 2 * share:
+                    keys, counts = keys[counts * share >= total], counts[counts * share >= total]
+        total += sum(map(len, waiting))
+        keys, counts = add_up()
         often = counts * share >= total if total > share else counts > 1
         yield pa.RecordBatch.from_arrays(
             [pa.array([None, *keys[often].view(np.int64).tolist()], pa.int64()),
@@ -58,32 +72,40 @@ def frequent_shingles(docs: DataFrame, text: str, size: int, share: int = FREQUE
     return keys[order], often.column("n").to_numpy()[order]
 
 
+def _node(shingles: np.ndarray) -> int:
+    return int(np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())).view(np.int64))
+
+
 def described(docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
-    """``docs`` plus a struct ``_set``: ``node`` (digest of the shingle set, null without
-    words), ``n`` (its size) and ``prefix`` (its rarest shingles)."""
+    """``docs`` plus a struct ``_set``: ``node`` (64-bit hash of the shingle set, null without
+    words), ``n`` (its size), ``spread`` (how many shingles lie in each range of
+    hashes) and ``prefix`` (its rarest shingles)."""
     ordering = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, text, size))
 
     def describe(batches):
         keys, counts = ordering.value
-        for batch in batches:
-            nodes, sizes, prefixes = [], [], []
+        for batch in portions(batches):
+            nodes, sizes, spreads, prefixes = [], [], [], []
             for body in batch.column(batch.schema.get_field_index(text)).to_pylist():
-                found = shingle_set(body, size)
+                runs, lengths = shingle_runs(body, size)
+                found, first = np.unique(runs, return_index=True)
                 n = len(found)
-                nodes.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if n else None)
+                nodes.append(_node(found) if n else None)
                 sizes.append(n)
+                ranges = np.bincount((found >> np.uint64(58)).astype(np.int64), minlength=SPREAD)
+                spreads.append(np.minimum(ranges, 255).astype(np.uint8).tobytes())
                 frequency = np.zeros(n, np.int64)
                 if len(keys) and n:
                     at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
                     frequency = np.where(keys[at] == found, counts[at], 0)
-                length = n - -(-percent * n // 100) + 1 if n else 0
-                prefixes.append(found[np.lexsort((found, frequency))[:length]].view(np.int64))
+                most = n - -(-percent * n // 100) + 1 if n else 0
+                prefixes.append(found[np.lexsort((found, -lengths[first], frequency))[:most]].view(np.int64))
             added = pa.StructArray.from_arrays(
-                [pa.array(nodes, pa.binary()), pa.array(sizes, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))],
-                ["node", "n", "prefix"])
+                [pa.array(nodes, pa.int64()), pa.array(sizes, pa.int32()), pa.array(spreads, pa.binary()),
+                 pa.array(prefixes, pa.list_(pa.int64()))], ["node", "n", "spread", "prefix"])
             yield pa.RecordBatch.from_arrays([*batch.columns, added], [*batch.schema.names, "_set"])
 
-    schema = docs.withColumn("_set", F.lit(None).cast("struct<node:binary,n:bigint,prefix:array<bigint>>")).schema
+    schema = docs.withColumn("_set", F.lit(None).cast("struct<node:bigint,n:int,spread:binary,prefix:array<bigint>>")).schema
     return docs.mapInArrow(describe, schema)
 
 
@@ -97,78 +119,111 @@ def _position_allows(percent: int) -> Column:
     return (100 + percent) * most >= percent * (F.col("n") + F.col("other_n"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``a, b`` of ``pairs`` whose sets are similar enough."""
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("one"), F.col("spread").alias("one_spread"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("two"), F.col("spread").alias("two_spread"))
-    together = F.size("one") + F.size("two")
-    # Sets differ at least by the differences of their counts in each range of hashes.
-    apart = F.aggregate(F.zip_with("one_spread", "two_spread", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
-    shared = F.size(F.array_intersect("one", "two"))
-    return (pairs.join(left, "a").join(right, "b")
-            .where((100 + percent) * (together - apart) >= 2 * percent * together)
-            .where((100 + percent) * shared >= percent * together).select("a", "b"))
+def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The distinct ``a, b`` of ``pairs`` whose sets are spread alike. Sets differ by at
+    least the differences of their counts in each range of hashes."""
+    def alike(batches):
+        for batch in batches:
+            n = batch.column("n").to_numpy().astype(np.int64) + batch.column("other_n").to_numpy()
+            one, two = (np.frombuffer(b"".join(batch.column(name).to_pylist()), np.uint8).reshape(-1, SPREAD)
+                        .astype(np.int16) for name in ("spread", "other_spread"))
+            apart = np.abs(one - two).sum(1)
+            keep = pa.array((100 + percent) * (n - apart) >= 2 * percent * n)
+            yield pa.RecordBatch.from_arrays([batch.column("a").filter(keep), batch.column("b").filter(keep)], ["a", "b"])
+
+    left = sets.select(F.col("node").alias("a"), "n", "spread")
+    right = sets.select(F.col("node").alias("b"), F.col("n").alias("other_n"), F.col("spread").alias("other_spread"))
+    return stored(pairs.distinct().join(left, "a").join(right, "b").mapInArrow(alike, "a long, b long"))
+
+
+def _verified(pairs: DataFrame, sources: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The ``a, b`` of ``pairs`` whose sets are similar enough, made again from their texts."""
+    def unpack(batches):
+        expand = zstandard.ZstdDecompressor()
+        for batch in portions(batches):
+            # Rows with equal keys may hold other texts: keep those that give the set in question.
+            same = [_node(shingle_set(expand.decompress(packed).decode(), size)) == node
+                    for node, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
+            yield batch.filter(pa.array(same, pa.bool_()))
+
+    def compare(batches):
+        expand = zstandard.ZstdDecompressor()
+        for batch in portions(batches):
+            keep = []
+            for packed in zip(batch.column("one").to_pylist(), batch.column("two").to_pylist()):
+                one, two = (shingle_set(expand.decompress(body).decode(), size) for body in packed)
+                shared = len(np.intersect1d(one, two, assume_unique=True))
+                keep.append((100 + percent) * shared >= percent * (len(one) + len(two)))
+            keep = pa.array(keep, pa.bool_())
+            yield pa.RecordBatch.from_arrays([batch.column("a").filter(keep), batch.column("b").filter(keep)], ["a", "b"])
+
+    nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
+    wanted = stored(sources.join(nodes, "node"))
+    found = stored(texts.join(wanted, F.col("_id").eqNullSafe(F.col("_key"))).select("node", "_packed")
+                   .mapInArrow(unpack, "node long, _packed binary").dropDuplicates(["node"]))
+    one = found.select(F.col("node").alias("a"), F.col("_packed").alias("one"))
+    two = found.select(F.col("node").alias("b"), F.col("_packed").alias("two"))
+    return stored(pairs.join(one, "a").join(two, "b").mapInArrow(compare, "a long, b long"))
+
+
+def _packed(docs: DataFrame, key: str, text: str) -> DataFrame:
+    def pack(batches):
+        squeeze = zstandard.ZstdCompressor(level=3)
+        for batch in portions(batches):
+            bodies = [squeeze.compress((body or "").encode()) for body in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bodies, pa.binary())], ["_id", "_packed"])
+
+    return docs.select(key, text).mapInArrow(pack, f"_id {docs.schema[key].dataType.simpleString()}, _packed binary")
 
 
 def link_groups(docs: DataFrame, described_docs: DataFrame, key: str, text: str, size: int,
                 percent: int) -> DataFrame:
     """``node, component`` for the shingle sets that are linked with another one."""
-    rows = described_docs.where("_set.n > 0")
-    distinct = rows.groupBy("_set.node").agg(F.first("_set.n").alias("n"), F.first("_set.prefix").alias("prefix"))
-    postings = distinct.select("node", "n", F.posexplode("prefix").alias("at", "shingle"))
-    shared = postings.groupBy("shingle").count().where("count > 1").select("shingle")
+    rows = described_docs.where("_set.n > 0").select(F.col(key).alias("_key"), "_set.*")
+    sets = rows.select("node", "n", "spread").distinct()
+    sources = rows.groupBy("node").agg(F.min("_key").alias("_key"))
+    # Copies give the same postings; they are added up before anything is shuffled.
+    postings = (rows.select("node", "n", F.posexplode("prefix").alias("at", "shingle")))
+    shared = (postings.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+              .where("low <> high").select("shingle"))
     # Sets of similar size lie in the same size class or in neighbouring ones.
     size_class = F.floor(F.log(F.col("n").cast("double")) / F.lit(-np.log(percent / 100)) + F.lit(1e-9)).cast("int")
-    cells = stored(postings.join(shared, "shingle")
-                   .withColumn("class", F.explode(F.array(size_class, size_class + 1))))
-    lead = F.min(F.struct("node", "n", "at"))
-    leads = (cells.groupBy("shingle", "class").agg(lead.alias("lead"), F.count(F.lit(1)).alias("members"))
-             .where("members > 1").select("shingle", "class", F.col("lead.node").alias("other"),
-                                          F.col("lead.n").alias("other_n"), F.col("lead.at").alias("other_at")))
-    filters = _similar_sizes(percent) & _position_allows(percent)
-    wanted = (cells.join(leads.select("shingle", "class"), ["shingle", "class"]).select("node").distinct())
-    sources = (rows.select(F.col("_set.node").alias("node"), F.col(key).alias("_key")).join(wanted, "node")
-               .groupBy("node").agg(F.min("_key").alias("_key")))
-    sets = stored(_sets(docs, sources, key, text, size))
-
-    first = stored(_verified(
-        cells.join(leads, ["shingle", "class"]).where(filters & (F.col("node") != F.col("other")))
-        .select(F.col("other").alias("a"), F.col("node").alias("b")).distinct(), sets, percent))
-    groups = components(first)
-    grouped = stored(cells.join(leads.select("shingle", "class"), ["shingle", "class"])
-                     .join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    mixed = (grouped.groupBy("shingle", "class").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    both = postings.join(shared, "shingle").distinct().withColumn("class", F.explode(F.array(size_class, size_class + 1)))
+    cells = stored(both)
+    allowed = _similar_sizes(percent) & _position_allows(percent)
+    texts = _packed(docs, key, text)
+    open_cells = _mixed(cells.withColumn("component", F.col("node")))
+    links = None
+    # Members are compared with one of their cell at a time, then the groups that are left with each other.
+    for turn in range(LEAD_TURNS + 1):
+        other = open_cells if turn == LEAD_TURNS else _leads(open_cells, turn)
+        other = other.select("shingle", "class", F.col("node").alias("other"), F.col("n").alias("other_n"),
+                             F.col("at").alias("other_at"), F.col("component").alias("other_component"))
+        apart = (F.col("component") < F.col("other_component") if turn == LEAD_TURNS
+                 else F.col("component") != F.col("other_component"))
+        pairs = (open_cells.join(other, ["shingle", "class"]).where(apart & allowed)
+                 .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")))
+        found = _verified(_plausible(pairs, sets, percent), sources, texts, size, percent)
+        links = found if links is None else links.unionByName(found)
+        groups = stored(components(links))
+        if turn < LEAD_TURNS:
+            open_cells = _mixed(open_cells.drop("component").join(groups, "node", "left")
+                                .withColumn("component", F.coalesce("component", "node")))
+    return groups
+
+
+def _leads(cells: DataFrame, turn: int) -> DataFrame:
+    """One row of each cell, another one each turn."""
+    order = F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), "node", "n", "at", "component")
+    return (cells.groupBy("shingle", "class").agg(F.min(order).alias("lead"))
+            .select("shingle", "class", *[F.col(f"lead.{c}").alias(c) for c in ("node", "n", "at", "component")]))
+
+
+def _mixed(cells: DataFrame) -> DataFrame:
+    """The rows of cells that hold more than one component."""
+    mixed = (cells.groupBy("shingle", "class").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low <> high").select("shingle", "class"))
-    open_cells = stored(grouped.join(mixed, ["shingle", "class"]))
-    other = open_cells.select("shingle", "class", F.col("node").alias("other"), F.col("n").alias("other_n"),
-                              F.col("at").alias("other_at"), F.col("component").alias("other_component"))
-    rest = _verified(
-        open_cells.join(other, ["shingle", "class"])
-        .where((F.col("component") < F.col("other_component")) & filters)
-        .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct(), sets, percent)
-    return components(first.unionByName(rest))
-
-
-def _sets(docs: DataFrame, sources: DataFrame, key: str, text: str, size: int) -> DataFrame:
-    """``node, shingles, spread`` for each node of ``sources``, made again from its document's text."""
-    def expand(batches):
-        for batch in batches:
-            wanted = set(batch.column(0).to_pylist())
-            nodes, sets, spreads = [], [], []
-            for node, body in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found = shingle_set(body, size)
-                if hashlib.blake2b(found.tobytes(), digest_size=16).digest() == node and node in wanted:
-                    wanted.discard(node)
-                    nodes.append(node)
-                    sets.append(found.view(np.int64))
-                    spreads.append(np.bincount((found >> np.uint64(61)).astype(np.int64), minlength=SPREAD))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(nodes, pa.binary()), pa.array(sets, pa.list_(pa.int64())),
-                 pa.array(spreads, pa.list_(pa.int64())).cast(pa.list_(pa.int32()))], ["node", "shingles", "spread"])
-
-    texts = docs.select(F.col(key).alias("_id"), F.col(text).alias("_text"))
-    return (texts.join(sources, F.col("_id").eqNullSafe(F.col("_key"))).select("node", "_text")
-            .mapInArrow(expand, "node binary, shingles array<long>, spread array<int>"))
+    return stored(cells.join(mixed, ["shingle", "class"]))
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5,
@@ -179,7 +234,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     docs = docs.select(key, text)
     found = stored(described(docs, text, size, percent).drop(text))
     linked = link_groups(docs, found, key, text, size, percent)
-    rows = (found.select(key, F.col("_set.n").alias("n_shingles"), F.col("_set.node").alias("node"))
+    rows = (found.select(key, F.col("_set.n").cast("long").alias("n_shingles"), F.col("_set.node").alias("node"))
             .join(linked, "node", "left").withColumn("component", F.coalesce("component", "node")))
     least = rows.where("component IS NOT NULL").groupBy("component").agg(F.min(key).alias("component_id"))
     return (rows.join(least, "component", "left")

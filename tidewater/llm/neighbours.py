@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.worker import portions
+
 SPANS_PER_PARTITION = 4
 
 
@@ -54,7 +56,7 @@ def map_with_next(docs: DataFrame, key: str, text: str, function: Callable[[str,
 
     def pairs(batches):
         held = None
-        for batch in batches:
+        for batch in portions(batches):
             keys_out, made = [], []
             for span, guest, at, body in zip(*(column.to_pylist() for column in batch.columns)):
                 if held and held[0] == span:

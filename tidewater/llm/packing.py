@@ -19,7 +19,7 @@ from tidewater.llm.configurations import configurations
 from tidewater.llm.ranks import ranked
 from tidewater.llm.storage import stored
 from tidewater.llm.tokens import WordIds, shared_vocabulary
-from tidewater.llm.worker import kept_in_worker
+from tidewater.llm.worker import kept_in_worker, portions
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
@@ -34,7 +34,7 @@ def pieces(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "t
 
     def cut(batches):
         words = kept_in_worker(f"word ids {hash(content.value)}", lambda: WordIds(content.value))
-        for batch in batches:
+        for batch in portions(batches):
             rows, numbers, starts, lengths, sums, ids = [], [], [], [], [], []
             for row, body in enumerate(batch.column(1).to_pylist()):
                 data = words.encode(body or "") + end

@@ -20,13 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.storage import stored
-from tidewater.llm.worker import slices, text_bytes
+from tidewater.llm.worker import portions, slices, text_bytes
 
 LENGTH = 200
 TRIGGER_BYTES = 32
 # Phrases of one name that a single task may sort; a name with more is spread by suffix.
 NAME_PHRASES = 1 << 17
 _SLICE = 1 << 18
+_SORTED_BYTES = 1 << 20
 _BYTE = np.random.default_rng(20).integers(1 << 63, size=256, dtype=np.uint64)
 _LEFT, _RIGHT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
@@ -135,7 +136,7 @@ def _packed(docs: DataFrame, key: str, text: str) -> DataFrame:
     """``key, node, packed``: texts compressed for the way to their phrases and repeats."""
     def pack(batches):
         squeeze = zstandard.ZstdCompressor(level=3)
-        for batch in batches:
+        for batch in portions(batches):
             texts = [(body or "").encode() for body in batch.column(1).to_pylist()]
             nodes = np.array([xxhash.xxh3_64_intdigest(body) for body in texts], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -150,7 +151,7 @@ def _dictionary(texts: DataFrame, shared: DataFrame, length: int) -> DataFrame:
     """``name, node, first, count, crowded, body`` of the phrases in ``shared``, with their bytes."""
     def cut(batches):
         expand, seen = zstandard.ZstdDecompressor(), {}
-        for batch in batches:
+        for batch in portions(batches):
             rows = []
             for node, packed, parts in zip(*(batch.column(k).to_pylist() for k in range(3))):
                 # Two copies of a text show that all of it repeats; more would only crowd its phrases.
@@ -164,7 +165,8 @@ def _dictionary(texts: DataFrame, shared: DataFrame, length: int) -> DataFrame:
 
     names = ["name", "node", "first", "count", "crowded", "body"]
     kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_(), pa.binary()]
-    per_text = shared.groupBy("node").agg(F.collect_list(F.struct("name", "first", "count", "crowded")).alias("parts"))
+    # A set: copies of a text list the same phrases.
+    per_text = shared.groupBy("node").agg(F.collect_set(F.struct("name", "first", "count", "crowded")).alias("parts"))
     return texts.join(per_text, "node").select("node", "packed", "parts").mapInArrow(
         cut, "name long, node long, first int, count int, crowded boolean, body binary")
 
@@ -172,31 +174,31 @@ def _dictionary(texts: DataFrame, shared: DataFrame, length: int) -> DataFrame:
 def _repeats_by_name(dictionary: DataFrame, length: int) -> DataFrame:
     """``node, from, to`` of repeated stretches; all phrases of a name are sorted in one task."""
     def sort(batches):
-        def found(tables):
-            table = pa.Table.from_batches(tables).combine_chunks()
+        def found(table):
             bodies = table.column("body").combine_chunks().cast(pa.large_binary())
             offsets = np.frombuffer(bodies.buffers()[1], np.int64)[bodies.offset:bodies.offset + len(bodies) + 1]
-            data = np.frombuffer(bodies.buffers()[2], np.uint8)
-            phrase, low, high = repeated_stretches(data, offsets, table.column("count").to_numpy(), length)
+            data = np.frombuffer(bodies.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
+            phrase, low, high = repeated_stretches(data, offsets - offsets[0], table.column("count").to_numpy(), length)
             first = table.column("first").to_numpy()[phrase]
             return pa.RecordBatch.from_arrays(
                 [pa.array(table.column("node").to_numpy()[phrase]), pa.array((first + low).astype(np.int64)),
                  pa.array((first + high).astype(np.int64))], ["node", "from", "to"])
 
         held, size = [], 0
-        for batch in batches:
-            names = batch.column("name").to_numpy()
-            # Phrases of one name stay together: hold back those of the last name seen.
-            start = 0
-            for stop in np.append(np.flatnonzero(np.diff(names)) + 1, len(names)).tolist():
-                if held and size > 1 << 22 and held[-1].column("name")[-1].as_py() != names[start]:
-                    yield found(held)
-                    held, size = [], 0
-                held.append(batch.slice(start, stop - start))
-                size += held[-1].get_total_buffer_size() if len(held) == 1 else (stop - start) * 2 * length
-                start = stop
+        for batch in portions(batches, 2048):
+            held.append(batch)
+            size += batch.column("body").nbytes
+            if size > _SORTED_BYTES:
+                # Phrases of one name stay together: those of the last name wait for the next batch.
+                table = pa.Table.from_batches(held).combine_chunks()
+                names = table.column("name").to_numpy()
+                cut = int(np.searchsorted(names, names[-1]))
+                if cut:
+                    yield found(table.slice(0, cut))
+                held = table.slice(cut).to_batches()
+                size = sum(part.column("body").nbytes for part in held)
         if held:
-            yield found(held)
+            yield found(pa.Table.from_batches(held))
 
     return (dictionary.where("NOT crowded").repartition("name").sortWithinPartitions("name")
             .mapInArrow(sort, "node long, from long, to long"))
@@ -241,7 +243,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     def cut(batches):
         expand = zstandard.ZstdDecompressor()
         span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        for batch in batches:
+        for batch in portions(batches):
             sizes, spans, kept = [], [], []
             for packed, runs in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 body, removed = expand.decompress(packed), []

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tidewater.llm.automaton import Automaton, compile_rules
-from tidewater.llm.worker import kept_in_worker
+from tidewater.llm.worker import kept_in_worker, portions
 
 
 class Rule(NamedTuple):
@@ -114,7 +114,7 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text",
     def scan(batches):
         scanner = kept_in_worker(f"secret scanner {hash(rules)}", lambda: Scanner(rules))
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-        for batch in batches:
+        for batch in portions(batches):
             found = [[{"kind": k, "start": s, "end": e} for k, s, e in scanner.spans(body or "")]
                      for body in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, kind)], ["key", "secrets"])
@@ -139,7 +139,7 @@ def mask_secrets(docs: DataFrame, text: str = "text", length: str = "n_chars", m
 
     def rewrite(batches):
         scanner = kept_in_worker(f"secret scanner {hash(rules)}", lambda: Scanner(rules))
-        for batch in batches:
+        for batch in portions(batches):
             names = batch.schema.names
             bodies = [masked(scanner, body) for body in batch.column(names.index(text)).to_pylist()]
             changed = {text: pa.array(bodies, pa.string())}

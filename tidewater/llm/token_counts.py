@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.tokens import _NOT_WHITE_SPACE, WordIds, shared_vocabulary
-from tidewater.llm.worker import kept_in_worker
+from tidewater.llm.worker import kept_in_worker, portions
 
 # A word is frequent when it makes up at least one part in so many of all words,
 # so that no corpus has more frequent words than this.
@@ -30,7 +30,7 @@ def frequent_words(docs: DataFrame, text: str = "text", share: int = FREQUENT_WO
     """
     def count(batches):
         seen, total = Counter(), 0
-        for batch in batches:
+        for batch in portions(batches):
             for body in batch.column(0).to_pylist():
                 words = (body or "").split()
                 total += len(words)
@@ -65,7 +65,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: st
     def count(batches):
         often = table.value
         rare = kept_in_worker(f"word ids {hash(content.value)}", lambda: WordIds(content.value))
-        for batch in batches:
+        for batch in portions(batches):
             tokens, sizes = [], []
             for body in batch.column(1).to_pylist():
                 body = body or ""
