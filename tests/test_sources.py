@@ -91,6 +91,6 @@ def test_workbooks_become_text_rows(spark, scratch):
         with open(os.path.join(folder, name), "wb") as fh:
             fh.write(_tiny_workbook())
     got = sorted((r.file, r.sheet, r.row_index, tuple(r.cells)) for r in scan_workbooks(spark, folder).collect())
-    per_book = [("one", 0, ("name", "qty")), ("one", 1, ("tea", "3")), ("one", 2, ("", "4.5")),
+    per_book = [("one", 0, ("name", "qty", "")), ("one", 1, ("tea", "3", "")), ("one", 2, ("", "4.5", "")),
                 ("two", 0, ("7",))]
     assert got == sorted((f, *row) for f in ("x.xlsx", "y.xlsx") for row in per_book)

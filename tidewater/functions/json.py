@@ -12,11 +12,17 @@ def text_fields_schema(names: list[str]) -> StructType:
     return StructType([StructField(n, StringType(), True) for n in names])
 
 
-def json_text_fields(c: Column | str, names: list[str]) -> Column:
-    """Top-level fields of a JSON object as text; null for an invalid document.
+def strict_object(c: Column | str, schema: str) -> Column:
+    """``from_json`` of text that is one JSON object and nothing else; null otherwise.
 
-    ``from_json`` parses the whole line, so a truncated document yields nulls
-    (``get_json_object`` could still return fields read before the cut).
+    ``from_json`` ignores text after the object. Inside an array's brackets such
+    text makes the document invalid or the array longer.
     """
     col = F.col(c) if isinstance(c, str) else c
-    return F.from_json(col, text_fields_schema(names), {"mode": "PERMISSIVE"})
+    objects = F.from_json(F.concat(F.lit("["), col, F.lit("]")), f"array<{schema}>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(objects) == 1, F.get(objects, 0))
+
+
+def json_text_fields(c: Column | str, names: list[str]) -> Column:
+    """Top-level fields of a JSON object as text; null for an invalid document."""
+    return strict_object(c, text_fields_schema(names).simpleString())

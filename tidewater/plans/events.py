@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.json import json_text_fields
+from tidewater.functions.json import json_text_fields, strict_object
 from tidewater.operators.ranking import top_k
 from tidewater.session import load_table
 
@@ -44,8 +44,8 @@ def event_type_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_actors(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` actor logins with the most distinct event ids."""
-    schema = "id string, actor struct<login: string>"
-    parsed = _events(spark, tables_dir).select(F.from_json("value", schema).alias("j"))
+    schema = "struct<id: string, actor: struct<login: string>>"
+    parsed = _events(spark, tables_dir).select(strict_object("value", schema).alias("j"))
     rows = parsed.select(F.col("j.actor.login").alias("login"), F.col("j.id").alias("id"))
     counts = (rows.where(F.col("login").isNotNull() & F.col("id").isNotNull())
               .groupBy("login").agg(F.count_distinct("id").alias("events")))

@@ -8,7 +8,7 @@ as UTF-8 text. The same parsing serves batch and streaming jobs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.numbers import DECIMAL_TEXT, INTEGER_TEXT
@@ -16,12 +16,13 @@ from tidewater.functions.text import strip_controls
 from tidewater.functions.times import (local_day_key, local_time_text, millis_to_local_midnight,
                                        parse_offset_minutes)
 from tidewater.operators.aggregates import fold_sum, fold_sum_tree
-from tidewater.session import load_table, new_run_dir
+from tidewater.operators.joins import join_anti_shuffle
+from tidewater.session import load_table, materialize, new_run_dir
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
 # Amounts are summed as exact cents; they carry at most two decimals.
-AMOUNT_DECIMAL = "decimal(18,2)"
+AMOUNT_DECIMAL = "decimal(38,2)"
 
 ORDER_COLUMNS = ["topic", "partition", "offset", "order_id", "province_id", "amount", "event_time"]
 
@@ -98,7 +99,8 @@ def parse_orders(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
         *ORDER_COLUMNS, "value", "reason",
         F.when(F.col("reason").isNull(), "valid").otherwise("rejected").alias("status"))
     out.write.partitionBy("status").parquet(target)
-    return spark.read.parquet(f"{target}/status=valid").select(*ORDER_COLUMNS)
+    written = spark.read.schema(out.schema).parquet(target)
+    return written.where("status = 'valid'").select(*ORDER_COLUMNS)
 
 
 def quarantine_path(parsed_dir: str) -> str:
@@ -228,3 +230,69 @@ reasons AS (
 SELECT reason, count(*) AS records, min(decode(value)) AS sample_value
 FROM reasons WHERE reason IS NOT NULL GROUP BY reason
 """
+
+
+def order_archive_sorted(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive all valid orders in one time order over many files, numbered from 1.
+
+    Orders are range-partitioned and sorted in parallel. A partition's first
+    position is the number of orders in the partitions before it, so numbering
+    needs one row per partition, not a single task. Files in name order hold
+    the orders in position order.
+    """
+    keys = ["event_time", "topic", "partition", "offset"]
+    placed = valid_orders(_feed(spark, tables_dir)).orderBy(*keys).withColumn("_id", F.monotonically_increasing_id())
+    placed = materialize(placed, "orders-sorted")
+    # The upper bits of the id are the partition, the lower 33 the row within it.
+    part, row = F.shiftright("_id", 33), F.col("_id").bitwiseAND((1 << 33) - 1)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
+              .select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start")))
+    archive = (placed.withColumn("_part", part).join(starts, "_part")
+               .select((F.col("_start") + row + 1).alias("position"), *keys, "order_id", "province_id", "amount"))
+    target = out_dir or new_run_dir(spark, "order-archive")
+    archive.orderBy("position").write.parquet(target)
+    return spark.read.schema(archive.schema).parquet(target)
+
+
+def order_amount_profile(spark: SparkSession, tables_dir: str, groups: int = 64) -> DataFrame:
+    """Number, range, mean and population standard deviation of all order amounts.
+
+    Partial results of ``groups`` hash groups are merged in a second level.
+    Sums are exact decimals, so neither order nor input split matters.
+    """
+    exact = F.col("amount_exact").cast("decimal(18,2)")
+    orders = valid_orders(_feed(spark, tables_dir), keep_exact=True)
+    partial = (orders.groupBy(F.pmod(F.xxhash64(*RECORD_KEY), F.lit(groups)).alias("_group"))
+               .agg(F.count(F.lit(1)).alias("n"), F.min("amount").alias("low"), F.max("amount").alias("high"),
+                    F.sum("amount_exact").alias("total"), F.sum(exact * exact).alias("squares")))
+    whole = partial.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("orders"), F.min("low").alias("amount_min"),
+                        F.max("high").alias("amount_max"), F.sum("total").cast("double").alias("_total"),
+                        F.sum("squares").cast("double").alias("_squares"))
+    mean = F.col("_total") / F.nullif(F.col("orders"), F.lit(0))
+    spread = F.sqrt(F.greatest(F.col("_squares") / F.nullif(F.col("orders"), F.lit(0)) - mean * mean, F.lit(0.0)))
+    return whole.select("orders", "amount_min", "amount_max", mean.alias("amount_mean"),
+                        F.when(mean.isNotNull(), spread).alias("amount_stddev"))
+
+
+def orders_without_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders that have no line item; both tables are large, so both are shuffled."""
+    orders = load_table(spark, tables_dir, "orders").select("o_orderkey", "o_custkey", "o_totalprice")
+    lines = load_table(spark, tables_dir, "lineitem").select(F.col("l_orderkey").alias("o_orderkey"))
+    return join_anti_shuffle(orders, lines, ["o_orderkey"])
+
+
+ORDERS_WITHOUT_LINES_SQL = """
+SELECT o_orderkey, o_custkey, o_totalprice FROM orders o
+WHERE NOT EXISTS (SELECT 1 FROM lineitem l WHERE l.l_orderkey = o.o_orderkey)
+"""
+
+ORDER_ARCHIVE_SORTED_SQL = f"""
+SELECT row_number() OVER (ORDER BY event_time, topic, "partition", "offset") AS position,
+       event_time, topic, "partition", "offset", order_id, province_id, amount
+FROM ({PARSE_ORDERS_SQL})
+"""
+
+ORDER_AMOUNT_PROFILE_SQL = f"""
+SELECT count(*) AS orders, min(amount), max(amount), avg(amount), stddev_pop(amount) FROM ({PARSE_ORDERS_SQL})
+"""

@@ -20,7 +20,7 @@ RATINGS_CSV_SCHEMA = StructType([
 ])
 
 # Exact decimal form of a rating, for exact sums and means.
-RATING_DECIMAL = "decimal(18,6)"
+RATING_DECIMAL = "decimal(38,6)"
 
 RATINGS_VIEW = "ratings"
 

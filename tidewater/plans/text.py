@@ -21,8 +21,9 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_count_lines(df: DataFrame) -> DataFrame:
     """Read back ``(word,count)`` text lines; the count follows the last comma."""
-    m = F.regexp_extract("value", r"^\((.*),([0-9]+)\)$", 1)
-    n = F.regexp_extract("value", r"^\((.*),([0-9]+)\)$", 2)
+    # Words may hold line separators other than the newline.
+    pair = r"(?s)^\((.*),([0-9]+)\)\z"
+    m, n = F.regexp_extract("value", pair, 1), F.regexp_extract("value", pair, 2)
     return df.select(m.alias("word"), n.cast("bigint").alias("count"))
 
 

@@ -214,7 +214,7 @@ def rebalance_lines(spark: SparkSession, tables_dir: str, n: int = 10,
     target = out_dir or new_run_dir(spark, "rebalanced-lines")
     # The round-robin shuffle already spreads the rows; reading the table as
     # stored keeps each output within one row per input split of the mean.
-    lines = load_table(spark, tables_dir, "access_lines", spread=False)
+    lines = load_table(spark, tables_dir, "access_lines")
     write_parquet(rebalance(lines, n), target)
     written = spark.read.parquet(target).select(
         F.regexp_extract(F.col("_metadata.file_name"), r"^part-([0-9]+)", 1).cast("int").alias("part_id"))

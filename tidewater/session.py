@@ -6,7 +6,6 @@ import tempfile
 import time
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -39,28 +38,10 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def load_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read one Parquet table; column pruning and filters reach the scan.
-
-    A table stored as fewer splits than the cluster has cores (one small
-    file, one row group) would run all per-row parsing in a few tasks; with
-    ``spread`` such a scan is redistributed round-robin over the default
-    parallelism and kept (memory, then disk) so that later filters are not
-    pushed back into the few scan tasks. Identical loads share one cached
-    copy. Large tables already have at least that many splits and are read
-    directly, with filters and column pruning reaching the scan.
-    """
-    df = spark.read.parquet(table_path(tables_dir, name))
-    if spread:
-        try:
-            cores = spark.sparkContext.defaultParallelism
-            splits = df.rdd.getNumPartitions()
-        except Exception:
-            # Sessions without a local SparkContext (remote clients) keep the plain scan.
-            return df
-        if splits < cores:
-            df = df.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
-    return df
+def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read one Parquet table; column pruning and filters reach the scan, and
+    every call sees the files that are there at the time."""
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def work_root(spark: SparkSession) -> str:
@@ -73,6 +54,8 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tidewater-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -84,6 +67,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(work_root(spark) + "/rdd-checkpoints")
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to a new run folder and read back, so that Spark knows its size in bytes."""
+    folder = new_run_dir(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never reused folder under the work root for one run; the name
     ends with the run time in epoch milliseconds."""

@@ -72,15 +72,15 @@ def read_workbook(name: str, content: bytes) -> list[tuple[str, str, int, list[s
         shared = _shared_strings(book)
         for sheet_name, part in _sheets(book):
             root = ElementTree.fromstring(book.read(part))
-            width = None
+            sheet = []
             for index, row in enumerate(root.iter(f"{_MAIN}row")):
                 cells: dict[int, str] = {}
                 for position, cell in enumerate(row.iter(f"{_MAIN}c")):
                     ref = cell.get("r")
                     cells[_column_index(ref) if ref else position] = _cell_text(cell, shared)
-                if width is None:
-                    width = (max(cells) + 1) if cells else 0
-                rows.append((name, sheet_name, index, [cells.get(i, "") for i in range(width)]))
+                sheet.append((index, cells))
+            width = max((max(cells) + 1 for _, cells in sheet if cells), default=0)
+            rows.extend((name, sheet_name, index, [cells.get(i, "") for i in range(width)]) for index, cells in sheet)
     return rows
 
 

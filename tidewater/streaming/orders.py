@@ -73,13 +73,15 @@ def topic_decode(envelope: DataFrame, out_dir: str, checkpoint: str) -> DataFram
 def offset_ranges(envelope: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
     """Per batch: smallest offset and largest offset + 1 of each topic partition;
     returned merged over all batches. Every record counts, valid or not."""
-    def ranges(batch: DataFrame, batch_id: int) -> None:
-        per_partition = batch.groupBy("topic", "partition").agg(
+    def spans(records: DataFrame) -> DataFrame:
+        return records.groupBy("topic", "partition").agg(
             F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"))
-        per_batch_parquet(out_dir)(per_partition, batch_id)
+
+    def ranges(batch: DataFrame, batch_id: int) -> None:
+        per_batch_parquet(out_dir)(spans(batch), batch_id)
 
     run_to_completion(envelope.writeStream.foreachBatch(ranges), checkpoint)
-    rows = read_batches(envelope.sparkSession, out_dir)
+    rows = read_batches(envelope.sparkSession, out_dir, spans(envelope).schema)
     return rows.groupBy("topic", "partition").agg(F.min("from_offset").alias("from_offset"),
                                                   F.max("until_offset").alias("until_offset"))
 
@@ -93,7 +95,7 @@ def province_totals_update(envelope: DataFrame, out_dir: str, checkpoint: str,
     totals = _totals(stream_orders(envelope))
     run_to_completion(totals.writeStream.outputMode("update").foreachBatch(per_batch_parquet(out_dir)),
                       checkpoint, trigger)
-    return _as_double_total(latest_per_key(read_batches(envelope.sparkSession, out_dir),
+    return _as_double_total(latest_per_key(read_batches(envelope.sparkSession, out_dir, totals.schema),
                                            ["province_id"], ["_total"]))
 
 
@@ -107,7 +109,7 @@ def province_totals_snapshot(envelope: DataFrame, out_dir: str, checkpoint: str,
     totals = _totals(stream_orders(envelope))
     run_to_completion(totals.writeStream.outputMode("complete").foreachBatch(per_batch_parquet(out_dir)),
                       checkpoint, trigger)
-    snapshot = last_batch(read_batches(envelope.sparkSession, out_dir))
+    snapshot = last_batch(read_batches(envelope.sparkSession, out_dir, totals.schema))
     return _as_double_total(snapshot.select("province_id", "_total"))
 
 
@@ -121,23 +123,36 @@ def _update_province_state(key: tuple, batches: Iterator[pd.DataFrame],
     cents, orders = state.get if state.exists else (0, 0)
     for pdf in batches:
         cents += int(pdf["cents"].sum())
-        orders += len(pdf)
+        orders += int(pdf["orders"].sum())
     state.update((cents, orders))
     yield pd.DataFrame({"province_id": [key[0]], "amt_total": [cents / 100.0], "orders": [orders]})
 
 
+def _sum_in_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row of cents and orders per province for the whole task."""
+    sums: dict[int, list[int]] = {}
+    for pdf in batches:
+        for province, cents in pdf.groupby("province_id")["cents"]:
+            held = sums.setdefault(int(province), [0, 0])
+            held[0] += int(cents.sum())
+            held[1] += len(cents)
+    yield pd.DataFrame([(p, *held) for p, held in sums.items()], columns=["province_id", "cents", "orders"])
+
+
 def keyed_state_totals(envelope: DataFrame, out_dir: str, checkpoint: str,
                        trigger: dict | None = None) -> DataFrame:
     """Running totals kept by a user state function, one row per province
-    present in each batch. Amounts are kept in integer cents, so totals are
-    exact. Returns the latest row per province."""
+    present in each batch. Tasks add up their own orders first, so a busy province
+    sends the state function one row per task. Amounts are kept in integer
+    cents, so totals are exact. Returns the latest row per province."""
     orders = stream_orders(envelope).select(
         "province_id", (F.col("amount_exact") * 100).cast("long").alias("cents"))
-    stateful = orders.groupBy("province_id").applyInPandasWithState(
+    sums = orders.mapInPandas(_sum_in_task, "province_id int, cents long, orders long")
+    stateful = sums.groupBy("province_id").applyInPandasWithState(
         _update_province_state, STATE_OUTPUT, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
     run_to_completion(stateful.writeStream.outputMode("update").foreachBatch(per_batch_parquet(out_dir)),
                       checkpoint, trigger)
-    return latest_per_key(read_batches(envelope.sparkSession, out_dir), ["province_id"],
+    return latest_per_key(read_batches(envelope.sparkSession, out_dir, stateful.schema), ["province_id"],
                           ["amt_total", "orders"])
 
 
@@ -157,7 +172,7 @@ def daily_province_totals(envelope: DataFrame, out_dir: str, checkpoint: str, zo
              .select(local_day_key(F.col("w.start"), offset).alias("day"), "province_id", "_total"))
     run_to_completion(daily.writeStream.outputMode("update").foreachBatch(per_batch_parquet(out_dir)),
                       checkpoint, trigger)
-    return _as_double_total(latest_per_key(read_batches(envelope.sparkSession, out_dir),
+    return _as_double_total(latest_per_key(read_batches(envelope.sparkSession, out_dir, daily.schema),
                                            ["day", "province_id"], ["_total"]))
 
 
@@ -179,7 +194,7 @@ def sliding_counts(envelope: DataFrame, out_dir: str, checkpoint: str, size: str
     counts = _windowed(envelope, size, slide, with_total=False)
     run_to_completion(counts.writeStream.outputMode("update").foreachBatch(per_batch_parquet(out_dir)),
                       checkpoint, trigger)
-    return latest_per_key(read_batches(envelope.sparkSession, out_dir),
+    return latest_per_key(read_batches(envelope.sparkSession, out_dir, counts.schema),
                           ["window_start", "window_end", "province_id"], ["orders"])
 
 
@@ -190,7 +205,7 @@ def sliding_reduce(envelope: DataFrame, out_dir: str, checkpoint: str, size: str
     sums = _windowed(envelope, size, slide, with_total=True)
     run_to_completion(sums.writeStream.outputMode("update").foreachBatch(per_batch_parquet(out_dir)),
                       checkpoint, trigger)
-    latest = latest_per_key(read_batches(envelope.sparkSession, out_dir),
+    latest = latest_per_key(read_batches(envelope.sparkSession, out_dir, sums.schema),
                             ["window_start", "window_end", "province_id"], ["orders", "_total"])
     return _as_double_total(latest)
 
@@ -281,7 +296,7 @@ def batch_output(envelope: DataFrame, out_dir: str, checkpoint: str, trigger: di
     """Write every non-empty batch of parsed orders under its batch number."""
     orders = stream_orders(envelope).drop("amount_exact", "timestamp")
     run_to_completion(orders.writeStream.foreachBatch(per_batch_parquet(out_dir)), checkpoint, trigger)
-    return read_batches(envelope.sparkSession, out_dir)
+    return read_batches(envelope.sparkSession, out_dir, orders.schema)
 
 
 def offset_ledger(envelope: DataFrame, ledger_dir: str, results_dir: str, checkpoint: str,
@@ -309,9 +324,11 @@ def offset_ledger(envelope: DataFrame, ledger_dir: str, results_dir: str, checkp
             totals = orders.groupBy("province_id").agg(F.sum("amount_exact").cast("double").alias("amt_total"))
             per_batch_parquet(results_dir)(totals, batch_id)
             seen = records.groupBy("ledger_key").agg((F.max("offset") + 1).alias("next_offset"))
+            # One row per topic partition. All of it is read before the next version is written.
             merged = (read_ledger(spark, ledger_dir).unionByName(seen)
-                      .groupBy("ledger_key").agg(F.max("next_offset").alias("next_offset")))
-            merged.coalesce(1).write.mode("overwrite").parquet(f"{ledger_dir}/version={batch_id:012d}")
+                      .groupBy("ledger_key").agg(F.max("next_offset").alias("next_offset"))).collect()
+            (spark.createDataFrame(merged, LEDGER_SCHEMA).coalesce(1)
+             .write.parquet(f"{ledger_dir}/version={_newest_version(spark, ledger_dir) + 1:012d}"))
 
     run_to_completion(fresh.writeStream.foreachBatch(commit), checkpoint, trigger)
     return read_ledger(spark, ledger_dir)
@@ -320,10 +337,21 @@ def offset_ledger(envelope: DataFrame, ledger_dir: str, results_dir: str, checkp
 LEDGER_SCHEMA = "ledger_key string, next_offset long"
 
 
+def _newest_version(spark: SparkSession, ledger_dir: str) -> int:
+    """Number of the newest ledger version, -1 when there is none. Versions follow the
+    ledger, not the batches, whose numbers start again with a new checkpoint."""
+    try:
+        versions = spark.read.schema(LEDGER_SCHEMA + ", version string").parquet(ledger_dir)
+    except AnalysisException:
+        return -1
+    newest = versions.agg(F.max("version")).first()[0]
+    return -1 if newest is None else int(newest)
+
+
 def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """Newest ledger version (empty when there is none yet).
 
-    Versions are folders ``version=<batch>``; a version becomes visible only
+    Versions are numbered folders ``version=<n>``; a version becomes visible only
     when its write job commits, so a partly written one is never read.
     """
     try:
@@ -356,5 +384,5 @@ def drain_on_marker(envelope: DataFrame, out_dir: str, checkpoint: str, marker:
         raise query.exception()
     run_to_completion(totals.writeStream.outputMode("update").foreachBatch(per_batch_parquet(out_dir)),
                       checkpoint)
-    return _as_double_total(latest_per_key(read_batches(envelope.sparkSession, out_dir),
+    return _as_double_total(latest_per_key(read_batches(envelope.sparkSession, out_dir, totals.schema),
                                            ["province_id"], ["_total"]))

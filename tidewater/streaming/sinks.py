@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 @contextmanager
@@ -34,13 +36,13 @@ def per_batch_parquet(out_dir: str, skip_empty: bool = True) -> Callable[[DataFr
     return write
 
 
-def read_batches(spark: SparkSession, out_dir: str, schema: str | None = None) -> DataFrame:
-    """Union of all written batches, with their ``batch_id``."""
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    rows = reader.option("basePath", out_dir).parquet(out_dir)
-    return rows.withColumn("batch_id", F.col("batch_id").cast("bigint"))
+def read_batches(spark: SparkSession, out_dir: str, columns: StructType) -> DataFrame:
+    """Union of all written batches, with their ``batch_id``; empty when no batch had rows."""
+    schema = StructType([*columns.fields, StructField("batch_id", LongType())])
+    try:
+        return spark.read.schema(schema).option("basePath", out_dir).parquet(out_dir)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], values: Sequence[str],
