@@ -172,7 +172,8 @@ def read_archives(files: DataFrame) -> DataFrame:
 
     names = ["record_id", "record_type", "refers_to", "digest", "segment", "total", "block"]
     kinds = [pa.string()] * 4 + [pa.int64()] * 2 + [pa.binary()]
-    records = files.select("file").repartition("file").mapInArrow(
+    # A task for each archive: the list itself is small, and Spark would read all of it in one.
+    records = files.select("file").repartition(max(1, files.count()), "file").mapInArrow(
         read, "record_id string, record_type string, refers_to string, digest string, "
               "segment long, total long, block binary")
     parts = F.array_sort(F.collect_set(F.struct("segment", "block")))
