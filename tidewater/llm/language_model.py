@@ -142,15 +142,23 @@ def _features(text: np.ndarray, numbers: np.ndarray, classes: np.ndarray) -> np.
 
 
 def _class_scores(weights: np.ndarray, prior: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Natural log probability of every class for each row of ``features``."""
-    scores = weights[features[:, 0]] + prior
+    """Score of every class for each row of ``features``, less the row's greatest; the
+    classes' probabilities are in proportion to its exponential."""
+    scores = weights.take(features[:, 0], axis=0)
+    scores += prior
     for k in range(1, features.shape[1]):
-        scores += weights[features[:, k]]
+        scores += weights.take(features[:, k], axis=0)
     scores -= scores.max(1, keepdims=True)
-    scores -= np.log(np.exp(scores).sum(1, keepdims=True))
     return scores
 
 
+def _chosen_logs(model: Model, features: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Natural log probability of each token's class."""
+    scores = _class_scores(model.weights, model.prior, features)
+    chosen = scores[np.arange(len(classes)), classes]
+    return chosen - np.log(np.exp(scores, out=scores).sum(1))
+
+
 def _train(docs: DataFrame, text: str, model: Model) -> np.ndarray:
     """Weights after gradient steps over all texts, averaged by how often tasks saw each feature."""
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
@@ -164,14 +172,16 @@ def _train(docs: DataFrame, text: str, model: Model) -> np.ndarray:
             features = _features(line, numbers, classes)
             for at in range(0, len(classes), BATCH):
                 part, truth = features[at:at + BATCH], classes[at:at + BATCH]
-                slope = np.exp(_class_scores(weights, known.prior, part))
+                slope = _class_scores(weights, known.prior, part)
+                np.exp(slope, out=slope)
+                slope /= slope.sum(1, keepdims=True)
                 slope[np.arange(len(truth)), truth] -= 1
                 for k in range(part.shape[1]):
                     order = np.argsort(part[:, k])
                     met = part[order, k]
                     first = np.flatnonzero(np.append(True, met[1:] != met[:-1]))
                     rows, times = met[first], np.diff(np.append(first, len(met)))
-                    step = np.add.reduceat(slope[order], first, axis=0)
+                    step = np.add.reduceat(slope.take(order, axis=0), first, axis=0)
                     squares[rows] += (step * step).sum(1)
                     seen[rows] += times
                     weights[rows] -= RATE * step / np.sqrt(squares[rows])[:, None]
@@ -209,8 +219,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
             line, numbers, classes, others = _coded(model, batch.column(1).to_pylist())
             features, rows = _features(line, numbers, classes), batch.num_rows
             chosen = np.concatenate([
-                _class_scores(model.weights, model.prior, features[at:at + BATCH])[
-                    np.arange(len(classes[at:at + BATCH])), classes[at:at + BATCH]]
+                _chosen_logs(model, features[at:at + BATCH], classes[at:at + BATCH])
                 for at in range(0, len(classes), BATCH)])
             frequent = numbers >= 0
             words = np.where(frequent, logs[numbers] if len(logs) else 0.0, 0.0)

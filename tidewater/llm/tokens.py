@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 
 # Python's str.split() also splits on these four, which tokenizers take as characters.
 _NOT_WHITE_SPACE = re.compile("[\x1c-\x1f]")
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 1_000_000
 
 
 def vocabulary(file: str = "word_bpe_49k.json", folder: str | None = None) -> str:
