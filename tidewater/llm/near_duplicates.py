@@ -5,12 +5,12 @@ often last, and among the others long ones first, since common words are
 short), and only
 the first few of each set, its prefix, can tell linked sets apart: two sets
 over the limit share a prefix shingle. Sets that share one and have similar
-sizes meet in a cell. Length, position and the spread of the remaining shingles rule out
-most pairs, and each pair left is compared once.
+sizes meet in a cell. Length, position and a bit sketch that shows how many shingles
+differ at least rule out most pairs where they meet, and each pair left is compared once.
 
 Groups are wanted, not pairs, so a cell first compares its members with one of
-them. Only cells that still hold several groups compare members across groups.
-That finds every group without comparing all pairs in a large set of copies.
+them, then with a few. Only cells that still hold several groups compare all members
+across groups. That finds every group without comparing all pairs in a large set of copies.
 """
 
 from __future__ import annotations
@@ -29,10 +29,10 @@ from tidewater.llm.worker import portions
 
 # A shingle is frequent when it makes up at least one part in so many of all shingles.
 FREQUENT_SHARE = 1 << 19
-# Ranges of hash values for which sets keep counts, up to 255 in each.
-SPREAD = 64
-# How often a cell's members are compared with a single one before groups are compared.
-LEAD_TURNS = 1
+# Each set keeps, for so many classes of hashes, whether it has an odd number of shingles there.
+PARITIES = 512
+# The part of all sets that lead their cells in each turn; 0 stands for one set of each cell.
+LEADING = (0, 1 / 16, 1)
 
 
 def frequent_shingles(docs: DataFrame, text: str, size: int, share: int = FREQUENT_SHARE) -> tuple:
@@ -78,22 +78,22 @@ def _node(shingles: np.ndarray) -> int:
 
 def described(docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
     """``docs`` plus a struct ``_set``: ``node`` (64-bit hash of the shingle set, null without
-    words), ``n`` (its size), ``spread`` (how many shingles lie in each range of
-    hashes) and ``prefix`` (its rarest shingles)."""
+    words), ``n`` (its size), ``parities`` (bits that say in which classes of hashes it
+    has an odd number of shingles) and ``prefix`` (its rarest shingles)."""
     ordering = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, text, size))
 
     def describe(batches):
         keys, counts = ordering.value
         for batch in portions(batches):
-            nodes, sizes, spreads, prefixes = [], [], [], []
+            nodes, sizes, parities, prefixes = [], [], [], []
             for body in batch.column(batch.schema.get_field_index(text)).to_pylist():
                 runs, lengths = shingle_runs(body, size)
                 found, first = np.unique(runs, return_index=True)
                 n = len(found)
                 nodes.append(_node(found) if n else None)
                 sizes.append(n)
-                ranges = np.bincount((found >> np.uint64(58)).astype(np.int64), minlength=SPREAD)
-                spreads.append(np.minimum(ranges, 255).astype(np.uint8).tobytes())
+                counts_by_class = np.bincount((found % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES)
+                parities.append(np.packbits(counts_by_class % 2 == 1).view(np.int64))
                 frequency = np.zeros(n, np.int64)
                 if len(keys) and n:
                     at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
@@ -101,11 +101,12 @@ def described(docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
                 most = n - -(-percent * n // 100) + 1 if n else 0
                 prefixes.append(found[np.lexsort((found, -lengths[first], frequency))[:most]].view(np.int64))
             added = pa.StructArray.from_arrays(
-                [pa.array(nodes, pa.int64()), pa.array(sizes, pa.int32()), pa.array(spreads, pa.binary()),
-                 pa.array(prefixes, pa.list_(pa.int64()))], ["node", "n", "spread", "prefix"])
+                [pa.array(nodes, pa.int64()), pa.array(sizes, pa.int32()), pa.array(parities, pa.list_(pa.int64())),
+                 pa.array(prefixes, pa.list_(pa.int64()))], ["node", "n", "parities", "prefix"])
             yield pa.RecordBatch.from_arrays([*batch.columns, added], [*batch.schema.names, "_set"])
 
-    schema = docs.withColumn("_set", F.lit(None).cast("struct<node:bigint,n:int,spread:binary,prefix:array<bigint>>")).schema
+    kind = "struct<node:bigint,n:int,parities:array<bigint>,prefix:array<bigint>>"
+    schema = docs.withColumn("_set", F.lit(None).cast(kind)).schema
     return docs.mapInArrow(describe, schema)
 
 
@@ -119,32 +120,23 @@ def _position_allows(percent: int) -> Column:
     return (100 + percent) * most >= percent * (F.col("n") + F.col("other_n"))
 
 
-def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The distinct ``a, b`` of ``pairs`` whose sets are spread alike. Sets differ by at
-    least the differences of their counts in each range of hashes."""
-    def alike(batches):
-        for batch in batches:
-            n = batch.column("n").to_numpy().astype(np.int64) + batch.column("other_n").to_numpy()
-            one, two = (np.frombuffer(b"".join(batch.column(name).to_pylist()), np.uint8).reshape(-1, SPREAD)
-                        .astype(np.int16) for name in ("spread", "other_spread"))
-            apart = np.abs(one - two).sum(1)
-            keep = pa.array((100 + percent) * (n - apart) >= 2 * percent * n)
-            yield pa.RecordBatch.from_arrays([batch.column("a").filter(keep), batch.column("b").filter(keep)], ["a", "b"])
-
-    left = sets.select(F.col("node").alias("a"), "n", "spread")
-    right = sets.select(F.col("node").alias("b"), F.col("n").alias("other_n"), F.col("spread").alias("other_spread"))
-    return stored(pairs.distinct().join(left, "a").join(right, "b").mapInArrow(alike, "a long, b long"))
+def _differences_allow(percent: int) -> Column:
+    """Whether few enough shingles differ. Each class whose parity differs between two
+    sets holds at least one shingle that only one of them has."""
+    differ = sum(F.bit_count(F.col("parities")[i].bitwiseXOR(F.col("other_parities")[i])) for i in range(PARITIES // 64))
+    return (100 + percent) * differ <= (100 - percent) * (F.col("n") + F.col("other_n"))
 
 
-def _verified(pairs: DataFrame, sources: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, sources: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The ``a, b`` of ``pairs`` whose sets are similar enough, made again from their texts."""
-    def unpack(batches):
-        expand = zstandard.ZstdDecompressor()
+    def pack(batches):
+        squeeze = zstandard.ZstdCompressor(level=3)
         for batch in portions(batches):
             # Rows with equal keys may hold other texts: keep those that give the set in question.
-            same = [_node(shingle_set(expand.decompress(packed).decode(), size)) == node
-                    for node, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
-            yield batch.filter(pa.array(same, pa.bool_()))
+            rows = [(node, squeeze.compress(body.encode())) for node, body in
+                    zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) if _node(shingle_set(body, size)) == node]
+            yield pa.RecordBatch.from_arrays([pa.array([node for node, _ in rows], pa.int64()),
+                                              pa.array([body for _, body in rows], pa.binary())], ["node", "packed"])
 
     def compare(batches):
         expand = zstandard.ZstdDecompressor()
@@ -159,28 +151,18 @@ def _verified(pairs: DataFrame, sources: DataFrame, texts: DataFrame, size: int,
 
     nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
     wanted = stored(sources.join(nodes, "node"))
-    found = stored(texts.join(wanted, F.col("_id").eqNullSafe(F.col("_key"))).select("node", "_packed")
-                   .mapInArrow(unpack, "node long, _packed binary").dropDuplicates(["node"]))
-    one = found.select(F.col("node").alias("a"), F.col("_packed").alias("one"))
-    two = found.select(F.col("node").alias("b"), F.col("_packed").alias("two"))
+    found = stored(docs.where("_text IS NOT NULL").join(wanted, F.col("_id").eqNullSafe(F.col("_key")))
+                   .select("node", "_text").mapInArrow(pack, "node long, packed binary").dropDuplicates(["node"]))
+    one = found.select(F.col("node").alias("a"), F.col("packed").alias("one"))
+    two = found.select(F.col("node").alias("b"), F.col("packed").alias("two"))
     return stored(pairs.join(one, "a").join(two, "b").mapInArrow(compare, "a long, b long"))
 
 
-def _packed(docs: DataFrame, key: str, text: str) -> DataFrame:
-    def pack(batches):
-        squeeze = zstandard.ZstdCompressor(level=3)
-        for batch in portions(batches):
-            bodies = [squeeze.compress((body or "").encode()) for body in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bodies, pa.binary())], ["_id", "_packed"])
-
-    return docs.select(key, text).mapInArrow(pack, f"_id {docs.schema[key].dataType.simpleString()}, _packed binary")
-
-
 def link_groups(docs: DataFrame, described_docs: DataFrame, key: str, text: str, size: int,
                 percent: int) -> DataFrame:
     """``node, component`` for the shingle sets that are linked with another one."""
     rows = described_docs.where("_set.n > 0").select(F.col(key).alias("_key"), "_set.*")
-    sets = rows.select("node", "n", "spread").distinct()
+    sets = rows.select("node", "parities").distinct()
     sources = rows.groupBy("node").agg(F.min("_key").alias("_key"))
     # Copies give the same postings; they are added up before anything is shuffled.
     postings = (rows.select("node", "n", F.posexplode("prefix").alias("at", "shingle")))
@@ -188,42 +170,47 @@ def link_groups(docs: DataFrame, described_docs: DataFrame, key: str, text: str,
               .where("low <> high").select("shingle"))
     # Sets of similar size lie in the same size class or in neighbouring ones.
     size_class = F.floor(F.log(F.col("n").cast("double")) / F.lit(-np.log(percent / 100)) + F.lit(1e-9)).cast("int")
-    both = postings.join(shared, "shingle").distinct().withColumn("class", F.explode(F.array(size_class, size_class + 1)))
-    cells = stored(both)
-    allowed = _similar_sizes(percent) & _position_allows(percent)
-    texts = _packed(docs, key, text)
-    open_cells = _mixed(cells.withColumn("component", F.col("node")))
+    cells = stored(postings.join(shared, "shingle").distinct()
+                   .withColumn("class", F.explode(F.array(size_class, size_class + 1)))
+                   .withColumn("own", F.col("class") == size_class))
+    # Two sets of one size class share two cells and meet in the one of their own class.
+    allowed = (F.col("own") | F.col("other_own")) & _similar_sizes(percent) & _position_allows(percent)
+    allowed &= _differences_allow(percent)
+    texts = docs.select(F.col(key).alias("_id"), F.col(text).alias("_text"))
+    open_cells = stored(_mixed(cells.withColumn("component", F.col("node"))).join(sets, "node"))
     links = None
-    # Members are compared with one of their cell at a time, then the groups that are left with each other.
-    for turn in range(LEAD_TURNS + 1):
-        other = open_cells if turn == LEAD_TURNS else _leads(open_cells, turn)
-        other = other.select("shingle", "class", F.col("node").alias("other"), F.col("n").alias("other_n"),
-                             F.col("at").alias("other_at"), F.col("component").alias("other_component"))
-        apart = (F.col("component") < F.col("other_component") if turn == LEAD_TURNS
-                 else F.col("component") != F.col("other_component"))
-        pairs = (open_cells.join(other, ["shingle", "class"]).where(apart & allowed)
+    for part in LEADING:
+        leads = (open_cells if part == 1 else _leads(open_cells, part)).select(
+            "shingle", "class", F.col("node").alias("other"),
+            *[F.col(c).alias(f"other_{c}") for c in ("n", "at", "own", "parities", "component")])
+        # When all lead, each pair would come up twice.
+        apart = F.col("component") < F.col("other_component") if part == 1 else F.col("component") != F.col("other_component")
+        pairs = (open_cells.join(leads, ["shingle", "class"]).where(apart & allowed)
                  .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")))
-        found = _verified(_plausible(pairs, sets, percent), sources, texts, size, percent)
+        found = _verified(stored(pairs.distinct()), sources, texts, size, percent)
         links = found if links is None else links.unionByName(found)
         groups = stored(components(links))
-        if turn < LEAD_TURNS:
-            open_cells = _mixed(open_cells.drop("component").join(groups, "node", "left")
-                                .withColumn("component", F.coalesce("component", "node")))
+        if part < 1:
+            open_cells = stored(_mixed(open_cells.drop("component").join(groups, "node", "left")
+                                       .withColumn("component", F.coalesce("component", "node"))))
     return groups
 
 
-def _leads(cells: DataFrame, turn: int) -> DataFrame:
-    """One row of each cell, another one each turn."""
-    order = F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), "node", "n", "at", "component")
-    return (cells.groupBy("shingle", "class").agg(F.min(order).alias("lead"))
-            .select("shingle", "class", *[F.col(f"lead.{c}").alias(c) for c in ("node", "n", "at", "component")]))
+def _leads(cells: DataFrame, part: float) -> DataFrame:
+    """The first row of each cell in an order by hash, or the rows of that part of all sets that comes first."""
+    order = F.xxhash64("node")
+    if part:
+        return cells.where(order < int(-(1 << 63) + part * (1 << 64)))
+    row = ("node", "n", "at", "own", "parities", "component")
+    return (cells.groupBy("shingle", "class").agg(F.min(F.struct(order.alias("order"), *row)).alias("lead"))
+            .select("shingle", "class", *[F.col(f"lead.{c}").alias(c) for c in row]))
 
 
 def _mixed(cells: DataFrame) -> DataFrame:
     """The rows of cells that hold more than one component."""
     mixed = (cells.groupBy("shingle", "class").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low <> high").select("shingle", "class"))
-    return stored(cells.join(mixed, ["shingle", "class"]))
+    return cells.join(mixed, ["shingle", "class"])
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5,
