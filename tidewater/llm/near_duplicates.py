@@ -31,6 +31,8 @@ from tidewater.llm.worker import portions
 FREQUENT_SHARE = 1 << 19
 # Each set keeps, for so many classes of hashes, whether it has an odd number of shingles there.
 PARITIES = 512
+# Ranges of hash values for which sets keep counts, up to 255 in each; these tell long texts apart.
+SPREAD = 64
 # The part of all sets that lead their cells in each turn; 0 stands for one set of each cell.
 LEADING = (0, 1 / 16, 1)
 
@@ -79,13 +81,14 @@ def _node(shingles: np.ndarray) -> int:
 def described(docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
     """``docs`` plus a struct ``_set``: ``node`` (64-bit hash of the shingle set, null without
     words), ``n`` (its size), ``parities`` (bits that say in which classes of hashes it
-    has an odd number of shingles) and ``prefix`` (its rarest shingles)."""
+    has an odd number of shingles), ``spread`` (how many lie in each range of hashes) and
+    ``prefix`` (its rarest shingles)."""
     ordering = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, text, size))
 
     def describe(batches):
         keys, counts = ordering.value
         for batch in portions(batches):
-            nodes, sizes, parities, prefixes = [], [], [], []
+            nodes, sizes, parities, spreads, prefixes = [], [], [], [], []
             for body in batch.column(batch.schema.get_field_index(text)).to_pylist():
                 runs, lengths = shingle_runs(body, size)
                 found, first = np.unique(runs, return_index=True)
@@ -94,6 +97,8 @@ def described(docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
                 sizes.append(n)
                 counts_by_class = np.bincount((found % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES)
                 parities.append(np.packbits(counts_by_class % 2 == 1).view(np.int64))
+                ranges = np.bincount((found >> np.uint64(58)).astype(np.int64), minlength=SPREAD)
+                spreads.append(np.minimum(ranges, 255).astype(np.uint8).tobytes())
                 frequency = np.zeros(n, np.int64)
                 if len(keys) and n:
                     at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
@@ -102,10 +107,11 @@ def described(docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
                 prefixes.append(found[np.lexsort((found, -lengths[first], frequency))[:most]].view(np.int64))
             added = pa.StructArray.from_arrays(
                 [pa.array(nodes, pa.int64()), pa.array(sizes, pa.int32()), pa.array(parities, pa.list_(pa.int64())),
-                 pa.array(prefixes, pa.list_(pa.int64()))], ["node", "n", "parities", "prefix"])
+                 pa.array(spreads, pa.binary()), pa.array(prefixes, pa.list_(pa.int64()))],
+                ["node", "n", "parities", "spread", "prefix"])
             yield pa.RecordBatch.from_arrays([*batch.columns, added], [*batch.schema.names, "_set"])
 
-    kind = "struct<node:bigint,n:int,parities:array<bigint>,prefix:array<bigint>>"
+    kind = "struct<node:bigint,n:int,parities:array<bigint>,spread:binary,prefix:array<bigint>>"
     schema = docs.withColumn("_set", F.lit(None).cast(kind)).schema
     return docs.mapInArrow(describe, schema)
 
@@ -127,6 +133,23 @@ def _differences_allow(percent: int) -> Column:
     return (100 + percent) * differ <= (100 - percent) * (F.col("n") + F.col("other_n"))
 
 
+def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The distinct ``a, b`` of ``pairs`` whose sets are spread alike. Sets differ by at
+    least the differences of their counts in each range of hashes."""
+    def alike(batches):
+        for batch in batches:
+            n = batch.column("n").to_numpy().astype(np.int64) + batch.column("other_n").to_numpy()
+            one, two = (np.frombuffer(b"".join(batch.column(name).to_pylist()), np.uint8).reshape(-1, SPREAD)
+                        .astype(np.int16) for name in ("spread", "other_spread"))
+            apart = np.abs(one - two).sum(1)
+            keep = pa.array((100 + percent) * (n - apart) >= 2 * percent * n)
+            yield pa.RecordBatch.from_arrays([batch.column("a").filter(keep), batch.column("b").filter(keep)], ["a", "b"])
+
+    left = sets.select(F.col("node").alias("a"), "n", "spread")
+    right = sets.select(F.col("node").alias("b"), F.col("n").alias("other_n"), F.col("spread").alias("other_spread"))
+    return stored(pairs.distinct().join(left, "a").join(right, "b").mapInArrow(alike, "a long, b long"))
+
+
 def _verified(pairs: DataFrame, sources: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The ``a, b`` of ``pairs`` whose sets are similar enough, made again from their texts."""
     def pack(batches):
@@ -162,7 +185,8 @@ def link_groups(docs: DataFrame, described_docs: DataFrame, key: str, text: str,
                 percent: int) -> DataFrame:
     """``node, component`` for the shingle sets that are linked with another one."""
     rows = described_docs.where("_set.n > 0").select(F.col(key).alias("_key"), "_set.*")
-    sets = rows.select("node", "parities").distinct()
+    sets = rows.select("node", "n", "spread").distinct()
+    parities = rows.select("node", "parities").distinct()
     sources = rows.groupBy("node").agg(F.min("_key").alias("_key"))
     # Copies give the same postings; they are added up before anything is shuffled.
     postings = (rows.select("node", "n", F.posexplode("prefix").alias("at", "shingle")))
@@ -177,7 +201,7 @@ def link_groups(docs: DataFrame, described_docs: DataFrame, key: str, text: str,
     allowed = (F.col("own") | F.col("other_own")) & _similar_sizes(percent) & _position_allows(percent)
     allowed &= _differences_allow(percent)
     texts = docs.select(F.col(key).alias("_id"), F.col(text).alias("_text"))
-    open_cells = stored(_mixed(cells.withColumn("component", F.col("node"))).join(sets, "node"))
+    open_cells = stored(_mixed(cells.withColumn("component", F.col("node"))).join(parities, "node"))
     links = None
     for part in LEADING:
         leads = (open_cells if part == 1 else _leads(open_cells, part)).select(
@@ -187,7 +211,7 @@ def link_groups(docs: DataFrame, described_docs: DataFrame, key: str, text: str,
         apart = F.col("component") < F.col("other_component") if part == 1 else F.col("component") != F.col("other_component")
         pairs = (open_cells.join(leads, ["shingle", "class"]).where(apart & allowed)
                  .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")))
-        found = _verified(stored(pairs.distinct()), sources, texts, size, percent)
+        found = _verified(_plausible(pairs, sets, percent), sources, texts, size, percent)
         links = found if links is None else links.unionByName(found)
         groups = stored(components(links))
         if part < 1:
