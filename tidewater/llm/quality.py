@@ -2,7 +2,8 @@
 
 Lines are judged one by one: punctuation (sentences end in a mark, few
 symbols), navigation (menus, separators, lines in capitals) and boilerplate
-(cookie, login and legal notices). Failing lines are removed, and a document
+(cookie, login and legal notices). A line may be a whole document, so one
+phrase or separator in long prose fails nothing. Failing lines are removed, and a document
 that loses too much of its text with them is rejected.
 """
 
@@ -19,25 +20,42 @@ MAX_LOST_PERCENT = 50
 
 # A sentence mark, then closing quotes or brackets, ends the line; or the line
 # holds two whole sentences and was cut off in the next.
-TERMINAL = r"[.!?:;…。！？][\"'”’»)\]]*[ \x09-\x0D]*$|[.!?] .*[.!?] "
+_CLOSING = r"[\"'”“’»›)\]」』）】 \xA0\u202F\x09-\x0D]*$"
+TERMINAL = rf"[.!?:;…。！？]{_CLOSING}|[.!?] .*[.!?] |[。！？].*[。！？]"
+# The same for Greek, Armenian, Arabic, Urdu, Hindi and its neighbours, Tibetan,
+# Burmese, Ethiopic, Khmer, Mongolian and wide or narrow East Asian marks.
+_MARKS = r"[\u037E\u0589\u061B\u061F\u06D4\u0964\u0965\u0F0D\u0F0E\u104B\u1362\u1367\u17D4\u17D5\u1803\u1809\uFF0E\uFF1A\uFF1B\uFF61]"
+OTHER_TERMINAL = rf"{_MARKS}{_CLOSING}|{_MARKS} .*{_MARKS} "
 CLUTTER = r"[^#*$%&|<>]+"
 MAX_CLUTTER_PERCENT = 5
-# Menu separators between words.
-NAVIGATION = r"(?:^|[ \x09-\x0D])(?:\||>|>>|»|•|·)(?:[ \x09-\x0D]|$)"
+# Menu separators between words, other than the end of a quotation in « ».
+NAVIGATION = r"(?:^|[ \x09-\x0D])(?:\||>|>>|»|•|·)(?=[ \x09-\x0D]|$)"
+_QUOTATION = "«[^«»]*»"
 # Lines with capital letters but no lower-case ones: menus and banners.
 CAPITALS = r"^[^\p{Ll}\p{Lo}]*\p{Lu}[^\p{Ll}\p{Lo}]*\p{Lu}[^\p{Ll}\p{Lo}]*$"
 BOILERPLATE = (r"(?i)\b(?:accept (?:all )?cookies|cookie policy|privacy policy|terms of (?:use|service)"
                r"|all rights reserved|enable javascript|sign in|log in|subscribe to our|share this"
                r"|read more|click here|back to top|lorem ipsum)\b")
+# Prose may name a privacy policy or hold a separator. Only lines with at most
+# so many words for each such phrase or separator are notices and menus.
+WORDS_PER_NOTICE = 8
+
+
+def _is_notice(line: Column) -> Column:
+    """Whether separators and boilerplate phrases make up much of the line."""
+    found = (F.regexp_count(line, F.lit(BOILERPLATE))
+             + F.regexp_count(F.regexp_replace(line, _QUOTATION, ""), F.lit(NAVIGATION)))
+    return ((line.rlike(NAVIGATION) | line.rlike(BOILERPLATE)) & (found > 0)
+            & (F.size(split_words(line)) <= WORDS_PER_NOTICE * found))
 
 
 def line_passes(line: Column) -> Column:
     """Whether one line passes every rule. Blank lines pass."""
     blank = ~line.rlike(r"[^ \x09-\x0D]")
     clutter = F.length(F.regexp_replace(line, CLUTTER, ""))
-    return blank | (line.rlike(TERMINAL) & (100 * clutter <= MAX_CLUTTER_PERCENT * F.length(line))
-                    & ~line.rlike(NAVIGATION)
-                    & ~line.rlike(CAPITALS) & ~line.rlike(BOILERPLATE))
+    return blank | ((line.rlike(TERMINAL) | line.rlike(OTHER_TERMINAL))
+                    & (100 * clutter <= MAX_CLUTTER_PERCENT * F.length(line))
+                    & ~line.rlike(CAPITALS) & ~_is_notice(line))
 
 
 def clean_text(text: Column) -> Column:
