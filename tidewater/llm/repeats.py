@@ -59,13 +59,13 @@ def _least(values: np.ndarray, length: int) -> np.ndarray:
 
 
 def _recurring(hashes: np.ndarray, names: np.ndarray) -> np.ndarray:
-    """Names that a single stretch can hold twice, as in periodic text."""
+    """Names that a single phrase can hold twice, as in periodic text."""
     width = len(hashes) - len(names) + 1
     edge = np.full(width - 1, ~np.uint64(0))
     named = ~_least(np.concatenate([edge, ~names, edge]), width)
     places = np.flatnonzero(hashes == named)
-    # Between two triggers of one name in one stretch there is no other.
-    again = (np.diff(places) < width) & (hashes[places[1:]] == hashes[places[:-1]])
+    # Two triggers of one name share a phrase when no stretch between them misses both.
+    again = (np.diff(places) <= width) & (hashes[places[1:]] == hashes[places[:-1]])
     return np.unique(hashes[places[1:][again]])
 
 
