@@ -3,8 +3,8 @@
 A word's probability is that of its class, given the words before it, times its
 share of the class. Classes are the commonest words, one each, and the
 commonest endings, which tell language and part of speech. Class probabilities
-are a softmax over hashed features: the last two classes as a pair, the second and
-third last alone (skips), and the last word. Tasks run gradient steps over all their
+are a softmax over hashed features: the last class, the last two as a pair, the
+second and third last alone (skips), and the last word. Tasks run gradient steps over all their
 training texts, and the mean of their weights is the model.
 """
 
@@ -128,7 +128,7 @@ def _coded(model: Model, texts: list[str | None]) -> tuple[np.ndarray, np.ndarra
 
 
 def _features(text: np.ndarray, numbers: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """Four feature numbers for each token, from tokens before it in its text."""
+    """Five feature numbers for each token, from tokens before it in its text."""
     def back(values: np.ndarray, by: int) -> np.ndarray:
         moved = np.full(len(values), CLASSES, np.int64)
         moved[by:] = np.where(text[by:] == text[:-by], values[:-by], CLASSES) if len(values) > by else moved[by:]
@@ -136,8 +136,8 @@ def _features(text: np.ndarray, numbers: np.ndarray, classes: np.ndarray) -> np.
 
     one, two, three = (back(classes, by) for by in (1, 2, 3))
     word = back(np.where(numbers < 0, classes, numbers + CLASSES + 1), 1)
-    # The last word comes with its class, and the last two classes as a pair.
-    keys = np.stack([two, three, one * (CLASSES + 1) + two, word], 1) * 4 + np.arange(4)
+    # The last class alone lets pairs and words that are rare learn from common ones.
+    keys = np.stack([one, two, three, one * (CLASSES + 1) + two, word], 1) * 5 + np.arange(5)
     return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(50)).astype(np.int64)
 
 
