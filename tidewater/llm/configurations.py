@@ -59,36 +59,53 @@ def best_fit(left: dict[int, int], capacity: int) -> list[tuple[int, dict[int, i
     return [(n, held) for groups in open_by_room.values() for n, held in groups if n]
 
 
+def _sequences(made: list[tuple[int, dict[int, int]]]) -> int:
+    return sum(sequences for sequences, _ in made)
+
+
+def _rest(lengths: np.ndarray, left: np.ndarray, capacity: int) -> list[tuple[int, dict[int, int]]]:
+    return best_fit({int(n): int(c) for n, c in zip(lengths, left) if c}, capacity)
+
+
+def _priced(lengths: np.ndarray, left: np.ndarray, prices: np.ndarray, among: np.ndarray, capacity: int) -> np.ndarray:
+    """How often each length comes in the configuration worth most, with lengths from ``among`` only."""
+    # A length may come several times in a sequence: offer it once, twice and four times over.
+    offered = np.concatenate([among, among[left[among] >= 4], among[left[among] >= 16]])
+    times = np.repeat([1, 2, 4], [len(among), (left[among] >= 4).sum(), (left[among] >= 16).sum()])
+    fits = lengths[offered] * times <= capacity
+    offered, times = offered[fits], times[fits]
+    chosen = best_configuration(lengths[offered] * times, prices[offered] * times, capacity)
+    held = np.zeros(len(lengths), np.int64)
+    np.add.at(held, offered[chosen], times[chosen])
+    return held
+
+
 def configurations(histogram: dict[int, int], capacity: int) -> list[tuple[int, dict[int, int]]]:
     """``(sequences, {length: pieces in each})`` that hold every piece of ``length -> count``."""
     lengths = np.array(sorted(n for n in histogram if histogram[n]), np.int64)
     if not len(lengths):
         return []
     counts = np.array([histogram[n] for n in lengths.tolist()], np.int64)
-    left, used = counts.copy(), []
+    left, used, plain = counts.copy(), [], None
     for _ in range(ROUNDS):
         prices = lengths * np.exp(RATE * (left / counts - 1))
-        prices[left == 0] = 0
         open_now = np.flatnonzero(left)
         if not len(open_now):
             break
-        best = open_now[np.argsort(-prices[open_now] / lengths[open_now], kind="stable")[:CANDIDATES]]
-        # A length may come several times in a sequence: offer it once, twice and four times over.
-        offered = np.concatenate([np.repeat(best, 1), best[left[best] >= 4], best[left[best] >= 16]])
-        times = np.concatenate([np.full(len(best), 1), np.full((left[best] >= 4).sum(), 2),
-                                np.full((left[best] >= 16).sum(), 4)])
-        fits = lengths[offered] * times <= capacity
-        offered, times = offered[fits], times[fits]
-        chosen = best_configuration(lengths[offered] * times, prices[offered] * times, capacity)
-        held = np.zeros(len(lengths), np.int64)
-        np.add.at(held, offered[chosen], times[chosen])
-        if int(held @ lengths) < capacity:
-            break
+        dearest = open_now[np.argsort(-prices[open_now] / lengths[open_now], kind="stable")]
+        held = _priced(lengths, left, prices, dearest[:CANDIDATES], capacity)
+        if plain is None and int(held @ lengths) < capacity:
+            plain = used + _rest(lengths, left, capacity)
+            # No packing has fewer: pieces of over half a sequence never share one.
+            if _sequences(plain) <= max(-(-int(counts @ lengths) // capacity), counts[2 * lengths > capacity].sum()):
+                return plain
         within = np.flatnonzero(held)
         most = int((left[within] // held[within]).min())
         step = min(most, max(1, int(STEP * (counts[within] / held[within]).min())))
         if not step:
             break
         left -= step * held
-        used.append((step, {int(lengths[k]): int(held[k]) for k in within}))
-    return used + best_fit({int(n): int(c) for n, c in zip(lengths, left) if c}, capacity)
+        used = [*used, (step, {int(lengths[k]): int(held[k]) for k in within})]
+    used = used + _rest(lengths, left, capacity)
+    # Where choices leave room, best fit alone may do better.
+    return min([used, plain or used], key=_sequences)
