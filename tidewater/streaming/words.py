@@ -19,7 +19,7 @@ def cumulative_word_count(lines: DataFrame, column: str, out_dir: str, checkpoin
     counts = word_count(lines, column)
     run_to_completion(counts.writeStream.outputMode("complete").foreachBatch(per_batch_parquet(out_dir)),
                       checkpoint, trigger)
-    return last_batch(read_batches(lines.sparkSession, out_dir)).select("word", "count")
+    return last_batch(read_batches(lines.sparkSession, out_dir, counts.schema)).select("word", "count")
 
 
 def per_batch_word_count(lines: DataFrame, column: str, out_dir: str, checkpoint: str,
@@ -29,5 +29,5 @@ def per_batch_word_count(lines: DataFrame, column: str, out_dir: str, checkpoint
         per_batch_parquet(out_dir)(word_count(batch, column), batch_id)
 
     run_to_completion(lines.writeStream.foreachBatch(count_batch), checkpoint, trigger)
-    return read_batches(lines.sparkSession, out_dir).select(
+    return read_batches(lines.sparkSession, out_dir, word_count(lines, column).schema).select(
         F.col("batch_id").cast("bigint").alias("batch_id"), "word", "count")
