@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import (
+    alignment,
+    collocations,
     fingerprints,
     language_model,
+    minhash,
     mixing,
     near_duplicates,
     packing,
@@ -113,3 +116,19 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (language_model.score_texts(_documents(spark, tables_dir), ~held_out)
             .select("doc_id", (~F.col("in_training")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                     "base_score", "score"))
+
+
+def token_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how common their links are."""
+    return alignment.score_links(_documents(spark, tables_dir), alignment.tokenizer_files()).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words occur together most beyond chance."""
+    return collocations.collocations(_documents(spark, tables_dir))
+
+
+def sketched_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by 80 per cent of their two-word shingles, and the one that stays of each."""
+    return minhash.duplicate_groups(_documents(spark, tables_dir), size=2, percent=80)
