@@ -152,7 +152,7 @@ def possibly_frequent(docs: DataFrame, least: int, size: int = SUMMARY_SIZE) ->
 
         for _, words, _, seeds in _in_batches(batches):
             held.extend(hashes for _, _, hashes in phrase_hashes(words, seeds))
-            if sum(map(len, held)) > 6_000_000:
+            if sum(map(len, held)) > 3_000_000:
                 yield from rows()
         if held:
             yield from rows()
@@ -173,7 +173,7 @@ def possibly_frequent(docs: DataFrame, least: int, size: int = SUMMARY_SIZE) ->
             yield pa.RecordBatch.from_arrays([pa.array(bits, pa.int64())], ["bit"])
 
     return (docs.select("lang", "text").mapInArrow(send, "part long, keys binary, counts binary")
-            .repartition(F.col("part")).sortWithinPartitions("part").mapInArrow(summarise, "bit long"))
+            .repartition(parts, "part").sortWithinPartitions("part").mapInArrow(summarise, "bit long"))
 
 
 def filter_bits(hashes: np.ndarray) -> np.ndarray:
@@ -223,7 +223,7 @@ def frequent_phrases(docs: DataFrame, least: int, size: int = SUMMARY_SIZE) -> D
                     else:
                         counts[key] = n
                         phrases[key] = names[owner[at]], b" ".join(words[at:at + length]).decode("utf-8", "surrogatepass"), length
-            if len(counts) > 1_000_000:
+            if len(counts) > 500_000:
                 yield from rows()
         yield from rows()
 
