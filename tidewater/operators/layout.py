@@ -18,16 +18,25 @@ def narrow(df: DataFrame, n: int) -> DataFrame:
     return df.coalesce(n)
 
 
-def colocate_by_key(df: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
-    """Hash-partition by ``keys`` so a following aggregate on the same keys
-    reuses the partitioning instead of shuffling again."""
-    return df.repartition(n, *keys)
+def key_output(keys: Sequence[str], n: int) -> Column:
+    """Which of ``n`` outputs, numbered from 0, holds the rows with these ``keys``."""
+    return F.pmod(F.xxhash64(*keys), F.lit(n)).cast("int")
 
 
-def partition_profile(df: DataFrame) -> DataFrame:
-    """Rows per partition, to show skew."""
-    return (df.groupBy(F.spark_partition_id().alias("part_id"))
-            .agg(F.count(F.lit(1)).alias("rows")))
+def write_by_output(df: DataFrame, output: str, path: str) -> None:
+    """Write the rows of each output number to a folder of its own, ``<output>=<number>``.
+
+    Rows of one output are brought together, so that it has few files. Adaptive execution
+    splits a large output over several tasks and files, so a busy key doesn't end in one task.
+    """
+    df.hint("rebalance", F.col(output)).write.partitionBy(output).parquet(path)
+
+
+def output_rows(df: DataFrame, output: str, n: int) -> DataFrame:
+    """Rows in each of the outputs 0 to ``n - 1``, to show skew; empty ones have 0."""
+    counts = df.groupBy(output).agg(F.count(F.lit(1)).alias("rows"))
+    outputs = df.sparkSession.range(n).select(F.col("id").cast("int").alias(output))
+    return outputs.join(counts, output, "left").select(output, F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
 
 
 def with_bucket(df: DataFrame, bucket: Column, out_col: str = "bucket") -> DataFrame:

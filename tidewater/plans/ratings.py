@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from tidewater.functions.estimates import distinct_estimate
 from tidewater.functions.numbers import DIGITS_TEXT, parse_decimal, parse_integer, rounded_mean
 from tidewater.functions.text import strip_controls
-from tidewater.operators.ranking import top_k
-from tidewater.session import load_table, new_run_dir
+from tidewater.operators.cooccurrence import shared_groups
+from tidewater.operators.ranking import group_top_n, top_k
+from tidewater.session import load_table, materialize, new_run_dir
 from tidewater.sources.files import scan_parquet, write_parquet
 
 RATINGS_CSV_SCHEMA = StructType([
@@ -91,17 +93,32 @@ def movie_rating_stats(spark: SparkSession, tables_dir: str, min_count: int = 10
 
 
 def movie_distinct_raters_approx(spark: SparkSession, tables_dir: str, lg_k: int = 14) -> DataFrame:
-    """Estimated distinct raters per movie with a mergeable HLL sketch.
+    """Estimated distinct raters per movie, from the ``2^lg_k`` smallest hashes of its raters.
 
-    The sketch keeps a near-exact list of hashed users while a movie has few
-    raters and switches to 2^lg_k registers beyond that (about 0.8% error
-    at lg_k = 14), so small and large movies both stay within a few percent
-    and state per movie stays bounded. (A register-only estimator would let
-    two raters of a small movie share a register and undercount it.)
+    Movies with fewer raters are counted exactly; for others the standard error is 0.8
+    per cent at lg_k = 14. State per movie is bounded.
     """
-    sketch = F.hll_sketch_agg("user_id", lg_k)
     return (_ratings(spark, tables_dir).groupBy("movie_id")
-            .agg(F.hll_sketch_estimate(sketch).cast("double").alias("raters")))
+            .agg(distinct_estimate("user_id", lg_k).alias("raters")))
+
+
+def similar_movies(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For every movie the ``k`` movies that share most of its raters.
+
+    ``score`` is the share of users who rated both movies among those who rated either.
+    """
+    rated = materialize(_ratings(spark, tables_dir).select("user_id", "movie_id").distinct(), "rated-movies")
+    raters = rated.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
+    pairs = shared_groups(rated, "user_id", "movie_id")
+    scored = (pairs.join(raters.toDF("a", "of_a"), "a").join(raters.toDF("b", "of_b"), "b")
+              .withColumn("score", F.col("common") / (F.col("of_a") + F.col("of_b") - F.col("common"))))
+    # Every pair counts for both of its movies.
+    both = scored.select(F.explode(F.array(F.struct(F.col("a").alias("movie_id"), F.col("b").alias("similar_id")),
+                                           F.struct(F.col("b").alias("movie_id"), F.col("a").alias("similar_id")))).alias("m"),
+                         "common", "score").select("m.*", "common", "score")
+    ranked = group_top_n(both, ["movie_id"], [F.col("score").desc(), F.col("common").desc(), F.col("similar_id").asc()],
+                         k, "place")
+    return ranked.select("movie_id", F.col("place").cast("int").alias("place"), "similar_id", "common", "score")
 
 
 def ratings_parquet_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -145,3 +162,17 @@ MOVIE_RATING_STATS_ORACLE_SQL = f"WITH {MOVIE_STATS} SELECT * FROM stats WHERE r
 
 TOP_RATED_MOVIES_SQL = (f"WITH {MOVIE_STATS} SELECT * FROM stats WHERE rating_cnt > 1000 "
                         "ORDER BY rating_cnt DESC, rating_avg DESC, movie_id LIMIT 10")
+
+SIMILAR_MOVIES_SQL = f"""WITH {PARSED_RATINGS},
+rated AS (SELECT DISTINCT user_id, movie_id FROM parsed),
+raters AS (SELECT movie_id, count(*) AS n FROM rated GROUP BY movie_id),
+pairs AS (
+  SELECT a.movie_id, b.movie_id AS similar_id, count(*) AS common
+  FROM rated a JOIN rated b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL),
+scored AS (
+  SELECT p.*, common::DOUBLE / (x.n + y.n - common) AS score
+  FROM pairs p JOIN raters x ON x.movie_id = p.movie_id JOIN raters y ON y.movie_id = p.similar_id)
+SELECT movie_id, row_number() OVER (PARTITION BY movie_id ORDER BY score DESC, common DESC, similar_id)::INTEGER AS place,
+       similar_id, common, score
+FROM scored QUALIFY place <= 10
+"""

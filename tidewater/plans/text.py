@@ -3,13 +3,18 @@ versioned outputs."""
 
 from __future__ import annotations
 
+import unicodedata
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.text import code_points, lower_unicode, strip_controls
+from tidewater.functions.text import code_points, lower_unicode, split_words, strip_controls
 from tidewater.operators.layout import with_bucket, write_routed
 from tidewater.operators.ranking import top_k
 from tidewater.operators.text import nonblank, tokenize, word_count
+from tidewater.operators.udf import map_partitions
 from tidewater.session import load_table, new_run_dir
 from tidewater.sources import wide_column
 from tidewater.sources.files import write_pairs_as_text
@@ -95,6 +100,42 @@ def wide_column_word_counts(spark: SparkSession, tables_dir: str, runs: int = 2,
     return wide_column.scan_latest(spark, target)
 
 
+def fold_word(word: str) -> str:
+    """The form that readers take for the same word: compatibility composition, full case folding, and
+    composition again, since folding can take letters apart."""
+    return unicodedata.normalize("NFKC", unicodedata.normalize("NFKC", word).casefold())
+
+
+def _fold_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield batch.assign(word=batch["word"].map(fold_word))
+
+
+def folded_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences and spellings of each word, whatever its case, accent encoding or ligatures.
+
+    Words are counted as written first, so the user function sees each spelling once.
+    """
+    folded = map_partitions(word_counts(spark, tables_dir), _fold_words, "word string, count long")
+    return folded.groupBy("word").agg(F.sum("count").alias("count"), F.count(F.lit(1)).alias("spellings"))
+
+
+def search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every word the lines that hold it, how often, and how much it tells about each of them.
+
+    ``weight`` is the count in the line times the logarithm of all lines with words over
+    the lines that hold the word.
+    """
+    lines = _lines(spark, tables_dir).where(F.exists(split_words("line"), lambda word: F.lit(True)))
+    counts = (tokenize(lines, "line", keep=("line_id",)).groupBy(F.col("token").alias("word"), "line_id")
+              .agg(F.count(F.lit(1)).alias("count")))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("lines"))
+    total = lines.agg(F.count(F.lit(1)).alias("all_lines"))
+    weight = F.col("count") * F.ln(F.col("all_lines") / F.col("lines"))
+    return (counts.join(spread.join(F.broadcast(total)), "word")
+            .select("word", "line_id", "count", "lines", weight.alias("weight")))
+
+
 # Reference SQL (DuckDB dialect) over tables registered as views by name;
 # tests compare the jobs above with these.
 WORD_COUNTS_SQL = r"""
@@ -126,3 +167,11 @@ FROM (SELECT line_id, regexp_replace(line, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g
 
 ROUTED_WORDS_SQL = ("SELECT word, count, (length(word) % 4)::INTEGER AS bucket FROM ("
                     + WORD_COUNTS_SQL + ")")
+
+SEARCH_INDEX_SQL = f"""
+WITH tokens AS ({TOKENS_SQL}),
+counts AS (SELECT token AS word, line_id, count(*) AS count FROM tokens GROUP BY token, line_id)
+SELECT word, line_id, count, count(*) OVER (PARTITION BY word) AS lines,
+       count * ln((SELECT count(DISTINCT line_id) FROM tokens)::DOUBLE / count(*) OVER (PARTITION BY word)) AS weight
+FROM counts
+"""

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.estimates import distinct_estimate
 from tidewater.functions.text import WHITESPACE_RUN, is_nonblank, strip_controls
-from tidewater.operators.layout import rebalance
+from tidewater.operators.layout import output_rows, rebalance
 from tidewater.operators.ranking import group_top_n, top_k
 from tidewater.operators.sets import union_all
 from tidewater.session import load_table, new_run_dir
@@ -62,10 +63,9 @@ def unique_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unique_visitors_approx(spark: SparkSession, tables_dir: str, lg_k: int = 16) -> DataFrame:
-    """One row: HLL-sketch estimate of distinct IPs (about 0.4% error at
-    lg_k = 16), with fixed-size, mergeable state per task."""
-    return _parsed(spark, tables_dir).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("ip", lg_k)).cast("double").alias("uv"))
+    """One row: estimated distinct IPs (about 0.4% error at lg_k = 16), with
+    fixed-size, mergeable state per task."""
+    return _parsed(spark, tables_dir).agg(distinct_estimate("ip", lg_k).alias("uv"))
 
 
 def distinct_visitor_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,29 +163,31 @@ def hourly_pv_uv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sessionize(events: DataFrame, key: str, ts: str, gap_seconds: int = SESSION_GAP_SECONDS,
-               bucket_seconds: int = 3600) -> DataFrame:
+               bucket_seconds: int = 3600, first: list[str] | None = None) -> DataFrame:
     """Sessions per key: a new one starts after more than ``gap_seconds`` idle.
 
     Two passes keep a hot key from landing whole in one task. First, each
     (key, time bucket) is sessionized on its own, yielding fragments; then
     fragments of a key are merged when the idle time between them is within
     the gap. The second pass sees only fragments, far fewer than rows.
-    Output: ``key, session_start, session_end, requests``.
+    Output: ``key, session_start, session_end, requests``, and the columns ``first``
+    of each session's first row, by time and then by those columns.
     """
+    first = first or []
     gap = f"{gap_seconds} seconds 1 microsecond"
     fragments = (events.where(F.col(ts).isNotNull())
                  .withColumn("_bucket", F.floor(F.unix_seconds(F.col(ts)) / bucket_seconds))
                  .groupBy(key, "_bucket", F.session_window(ts, gap).alias("_w"))
                  .agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"),
-                      F.count(F.lit(1)).alias("_n")))
+                      F.count(F.lit(1)).alias("_n"), F.min(F.struct(ts, *first)).alias("_lead")))
     # Each fragment spans [first, last + gap]; overlapping spans are one session.
     seconds = ((F.unix_micros("_last") - F.unix_micros("_first") + F.lit(gap_seconds * 1_000_000 + 1))
                .cast("decimal(18,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
     span = F.make_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(0), F.lit(0), F.lit(0), seconds)
     sessions = (fragments.groupBy(key, F.session_window("_first", span).alias("_s"))
                 .agg(F.min("_first").alias("session_start"), F.max("_last").alias("session_end"),
-                     F.sum("_n").alias("requests")))
-    return sessions.select(key, "session_start", "session_end", "requests")
+                     F.sum("_n").alias("requests"), F.min("_lead").alias("_lead")))
+    return sessions.select(key, "session_start", "session_end", "requests", *[f"_lead.{c}" for c in first])
 
 
 def visitor_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -218,10 +220,7 @@ def rebalance_lines(spark: SparkSession, tables_dir: str, n: int = 10,
     write_parquet(rebalance(lines, n), target)
     written = spark.read.parquet(target).select(
         F.regexp_extract(F.col("_metadata.file_name"), r"^part-([0-9]+)", 1).cast("int").alias("part_id"))
-    counts = written.groupBy("part_id").agg(F.count(F.lit(1)).alias("rows"))
-    all_parts = spark.range(n).select(F.col("id").cast("int").alias("part_id"))
-    return (all_parts.join(counts, "part_id", "left")
-            .select("part_id", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
+    return output_rows(written, "part_id", n)
 
 
 # Reference SQL (DuckDB dialect). PARSED_ACCESS_LOG is a CTE shared by the
