@@ -26,3 +26,9 @@ def strict_object(c: Column | str, schema: str) -> Column:
 def json_text_fields(c: Column | str, names: list[str]) -> Column:
     """Top-level fields of a JSON object as text; null for an invalid document."""
     return strict_object(c, text_fields_schema(names).simpleString())
+
+
+def text_only(c: Column | str) -> Column:
+    """The text of a variant that holds a JSON string; null for numbers, booleans and the rest."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.when(F.schema_of_variant(col) == "STRING", F.try_variant_get(col, "$", "string"))

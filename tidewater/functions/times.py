@@ -34,11 +34,9 @@ def local_time_text(ts: Column | str, offset_minutes: int) -> Column:
 
 
 def millis_to_local_midnight(ts: Column | str, offset_minutes: int) -> Column:
-    """Whole milliseconds until the next local midnight (the fraction is dropped);
-    exactly midnight gives a full day."""
-    day_us = DAY_MS * 1000
-    local_us = F.unix_micros(_col(ts)) + F.lit(offset_minutes * 60_000_000)
-    return F.floor((F.lit(day_us) - F.pmod(local_us, F.lit(day_us))) / 1000).cast("bigint")
+    """Milliseconds from an instant, cut down to the whole millisecond, to the next
+    local midnight; exactly midnight gives a full day."""
+    return (F.lit(DAY_MS) - F.pmod(local_millis(ts, offset_minutes), F.lit(DAY_MS))).cast("bigint")
 
 
 def parse_offset_minutes(zone: str) -> int:

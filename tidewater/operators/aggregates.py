@@ -62,3 +62,32 @@ def fold_sum_tree(df: DataFrame, value: Column, out_col: str, fan_in: int = 64)
     partial = (df.withColumn("_salt", F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(fan_in)))
                .groupBy("_salt").agg(F.sum(value).alias("_part")))
     return partial.agg(F.coalesce(F.sum("_part"), F.lit(0)).alias(out_col))
+
+
+def moments(df: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """Per key the number of values ``n``, their ``low``, ``high`` and ``mean``, and the sum of the
+    ``squares`` of their distances from the mean. Nulls don't count."""
+    return df.groupBy(*keys).agg(
+        F.count(value).alias("n"), F.min(value).alias("low"), F.max(value).alias("high"), F.avg(value).alias("mean"),
+        (F.var_pop(value) * F.count(value)).alias("squares"))
+
+
+def merge_moments(parts: DataFrame) -> DataFrame:
+    """One row that describes all values of ``parts``, which ``moments`` made; few rows are expected.
+
+    Two parts are merged by their means and squared distances, so large values lose no
+    precision and a single value has no spread. Without values ``n`` is 0 and the rest null.
+    """
+    one = "struct<n:bigint,low:double,high:double,mean:double,squares:double>"
+    ordered = F.array_sort(F.collect_list(F.struct(
+        F.col("n"), *[F.col(c).cast("double").alias(c) for c in ("low", "high", "mean", "squares")])))
+
+    def merge(a: Column, b: Column) -> Column:
+        n, apart = a["n"] + b["n"], b["mean"] - a["mean"]
+        return F.when(a["n"] == 0, b).otherwise(F.struct(
+            n.alias("n"), F.least(a["low"], b["low"]).alias("low"), F.greatest(a["high"], b["high"]).alias("high"),
+            (a["mean"] + apart * b["n"] / n).alias("mean"),
+            (a["squares"] + b["squares"] + apart * apart * a["n"] * b["n"] / n).alias("squares"))).cast(one)
+
+    nothing = F.struct(F.lit(0).alias("n"), *[F.lit(None).alias(c) for c in ("low", "high", "mean", "squares")]).cast(one)
+    return parts.where("n > 0").agg(ordered.alias("_parts")).select(F.aggregate("_parts", nothing, merge).alias("m")).select("m.*")

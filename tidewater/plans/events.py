@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.json import json_text_fields, strict_object
+from tidewater.functions.json import json_text_fields, strict_object, text_only
+from tidewater.operators.columns import with_computed
 from tidewater.operators.ranking import top_k
 from tidewater.session import load_table
 
@@ -14,8 +15,12 @@ EVENT_FIELDS = ["id", "type", "public", "created_at"]
 # UTC creation time written 'yyyy-MM-ddTHH:mm:ssZ'.
 CREATED_AT_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
-# Items of a log payload: data[].detail.{a, i}; text fields keep numbers as text.
-PAYLOAD_SCHEMA = "data array<struct<detail: struct<a: string, i: string>>>"
+# An item of a log payload; text fields keep numbers as text.
+ITEM_SCHEMA = "detail struct<a: string, i: string>"
+
+# A detail object in quotes. Braces inside its texts don't end it; it may hold objects without further ones.
+_PLAIN = r'"[^"]*+"|[^"{}]'
+QUOTED_DETAIL = rf'("detail"\s*+:\s*+)"(\{{(?:{_PLAIN}|\{{(?:{_PLAIN})*+\}})*+\}})"'
 
 
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,7 +40,9 @@ def json_event_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def event_type_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct event ids per (UTC hour of creation, type)."""
-    fields = event_fields(_events(spark, tables_dir))
+    parsed = with_computed(_events(spark, tables_dir), j=strict_object(
+        "value", "struct<id: string, type: variant, created_at: string>"))
+    fields = parsed.select(text_only("j.type").alias("type"), "j.id", "j.created_at")
     valid = fields.where(F.col("type").isNotNull() & F.col("id").isNotNull()
                          & F.col("created_at").rlike(CREATED_AT_TEXT))
     return (valid.groupBy(F.substring("created_at", 1, 13).alias("hour"), "type")
@@ -44,9 +51,9 @@ def event_type_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_actors(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` actor logins with the most distinct event ids."""
-    schema = "struct<id: string, actor: struct<login: string>>"
-    parsed = _events(spark, tables_dir).select(strict_object("value", schema).alias("j"))
-    rows = parsed.select(F.col("j.actor.login").alias("login"), F.col("j.id").alias("id"))
+    schema = "struct<id: string, actor: struct<login: variant>>"
+    parsed = with_computed(_events(spark, tables_dir), j=strict_object("value", schema))
+    rows = parsed.select(text_only("j.actor.login").alias("login"), "j.id")
     counts = (rows.where(F.col("login").isNotNull() & F.col("id").isNotNull())
               .groupBy("login").agg(F.count_distinct("id").alias("events")))
     return top_k(counts, [F.col("events").desc(), F.col("login").asc()], k)
@@ -56,17 +63,18 @@ def payload_items(logs: DataFrame) -> DataFrame:
     """``line_id, item, a, i`` for every payload item that has a detail object.
 
     The payload is the text between the first and second single quote (to the
-    end of the line if there is only one). Backslashes are removed and a
-    detail written as a quoted object is unquoted before parsing.
+    end of the line if there is only one), without backslashes. A detail written as a
+    quoted object counts as that object. Each item is read by itself, so an odd one
+    costs no others.
     """
     parts = F.split(F.col("line"), "'", 3)
-    payload = F.regexp_replace(F.get(parts, 1), r"\\", "")
-    unquoted = F.regexp_replace(F.regexp_replace(payload, r"\"\{", "{"), r"\}\"", "}")
-    parsed = logs.select("line_id", F.from_json(unquoted, PAYLOAD_SCHEMA).alias("j"))
+    payload = F.replace(F.get(parts, 1), F.lit("\\"), F.lit(""))
+    unquoted = F.regexp_replace(payload, QUOTED_DETAIL, "$1$2")
+    parsed = with_computed(logs.select("line_id", "line"), j=strict_object(unquoted, "struct<data: array<string>>"))
     items = parsed.select("line_id", F.posexplode("j.data").alias("item", "d"))
-    return (items.where(F.col("d.detail").isNotNull())
-            .select("line_id", F.col("item").cast("int").alias("item"),
-                    F.col("d.detail.a").alias("a"), F.col("d.detail.i").alias("i")))
+    detail = F.from_json("d", ITEM_SCHEMA)["detail"]
+    return (with_computed(items, detail=detail).where(F.col("detail").isNotNull())
+            .select("line_id", F.col("item").cast("int").alias("item"), "detail.a", "detail.i"))
 
 
 def quoted_log_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,18 +101,20 @@ FROM (SELECT line_id, value, coalesce(CASE WHEN json_valid(value) THEN json_type
 
 EVENT_TYPE_HOURLY_COUNTS_SQL = f"""
 SELECT substr(created_at, 1, 13) AS hour, type, count(DISTINCT id) AS events
-FROM ({EVENT_FIELDS_SQL})
-WHERE type IS NOT NULL AND id IS NOT NULL
+FROM ({EVENT_FIELDS_SQL}) JOIN (
+  SELECT line_id, CASE WHEN json_valid(value) THEN json_type(value, '$.type') END = 'VARCHAR' AS is_text FROM event_json)
+  USING (line_id)
+WHERE is_text AND id IS NOT NULL
   AND regexp_matches(created_at, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z$')
 GROUP BY hour, type
 """
 
 TOP_ACTORS_SQL = """
 SELECT login, count(DISTINCT id) AS events FROM (
-  SELECT json_extract_string(v, '$.actor.login') AS login, json_extract_string(v, '$.id') AS id
+  SELECT json_extract_string(v, '$.actor.login') AS login, json_type(v, '$.actor.login') AS login_type, json_extract_string(v, '$.id') AS id
   FROM (SELECT CASE WHEN CASE WHEN json_valid(value) THEN json_type(value) END = 'OBJECT' THEN value END AS v
         FROM event_json))
-WHERE login IS NOT NULL AND id IS NOT NULL
+WHERE login IS NOT NULL AND id IS NOT NULL AND login_type = 'VARCHAR'
 GROUP BY login ORDER BY events DESC, login LIMIT 10
 """
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.numbers import DECIMAL_TEXT, INTEGER_TEXT
 from tidewater.functions.text import strip_controls
-from tidewater.functions.times import (local_day_key, local_time_text, millis_to_local_midnight,
+from tidewater.functions.times import (DAY_MS, local_day_key, local_millis, local_time_text, millis_to_local_midnight,
                                        parse_offset_minutes)
-from tidewater.operators.aggregates import fold_sum, fold_sum_tree
+from tidewater.operators.aggregates import fold_sum, fold_sum_tree, merge_moments, moments
+from tidewater.operators.columns import with_computed
 from tidewater.operators.joins import join_anti_shuffle
 from tidewater.session import load_table, materialize, new_run_dir
 
@@ -24,6 +25,9 @@ RECORD_KEY = ["topic", "partition", "offset"]
 # Amounts are summed as exact cents; they carry at most two decimals.
 AMOUNT_DECIMAL = "decimal(38,2)"
 
+# A comma with the characters U+0000 to U+0020 around it.
+FIELD_BREAK = r"[\x00-\x20]*,[\x00-\x20]*"
+
 ORDER_COLUMNS = ["topic", "partition", "offset", "order_id", "province_id", "amount", "event_time"]
 
 
@@ -43,9 +47,9 @@ def classify_orders(envelope: DataFrame) -> DataFrame:
     commas, split on ','. Valid only with exactly three fields, each trimmed:
     any order id, a base-10 integer province and a finite decimal amount.
     """
-    text = F.regexp_replace(strip_controls(_decoded(F.col("value"))), ",+$", "")
-    fields = F.transform(F.split(text, ",", -1), lambda x: strip_controls(x))
-    staged = envelope.select("*", text.alias("_text"), fields.alias("_f"))
+    staged = with_computed(envelope, _text=F.rtrim(strip_controls(_decoded(F.col("value"))), F.lit(",")))
+    # White space around commas goes with them.
+    staged = with_computed(staged, _f=F.split(strip_controls("_text"), FIELD_BREAK, -1))
     province_text, amount_text = F.col("_f")[1], F.col("_f")[2]
     reason = (F.when(F.col("value").isNull(), "null value")
               .when(F.length("_text") == 0, "blank value")
@@ -204,7 +208,7 @@ ORDER_TIME_LABELS_SQL = f"""WITH {DISTINCT_RECORDS}
 SELECT topic, "partition", "offset",
        strftime(make_timestamp(epoch_us("timestamp") + 28800000000), '%Y/%m/%d %H:%M:%S') AS time_text,
        strftime(make_timestamp(epoch_us("timestamp") + 28800000000), '%Y%m%d') AS day_key,
-       (86400000000 - ((epoch_us("timestamp") + 28800000000) % 86400000000)) // 1000 AS ms_to_midnight
+       86400000 - ((epoch_us("timestamp") // 1000 + 28800000) % 86400000) AS ms_to_midnight
 FROM records
 """
 
@@ -232,8 +236,9 @@ FROM reasons WHERE reason IS NOT NULL GROUP BY reason
 """
 
 
-def order_archive_sorted(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Archive all valid orders in one time order over many files, numbered from 1.
+def order_archive_sorted(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                         files: int = 16) -> DataFrame:
+    """Archive all valid orders in one time order over ``files`` files, numbered from 1.
 
     Orders are range-partitioned and sorted in parallel. A partition's first
     position is the number of orders in the partitions before it, so numbering
@@ -241,7 +246,9 @@ def order_archive_sorted(spark: SparkSession, tables_dir: str, out_dir: str | No
     the orders in position order.
     """
     keys = ["event_time", "topic", "partition", "offset"]
-    placed = valid_orders(_feed(spark, tables_dir)).orderBy(*keys).withColumn("_id", F.monotonically_increasing_id())
+    # A stated number of ranges keeps Spark from merging small ones into one file.
+    placed = (valid_orders(_feed(spark, tables_dir)).repartitionByRange(files, *keys).sortWithinPartitions(*keys)
+              .withColumn("_id", F.monotonically_increasing_id()))
     placed = materialize(placed, "orders-sorted")
     # The upper bits of the id are the partition, the lower 33 the row within it.
     part, row = F.shiftright("_id", 33), F.col("_id").bitwiseAND((1 << 33) - 1)
@@ -251,28 +258,34 @@ def order_archive_sorted(spark: SparkSession, tables_dir: str, out_dir: str | No
     archive = (placed.withColumn("_part", part).join(starts, "_part")
                .select((F.col("_start") + row + 1).alias("position"), *keys, "order_id", "province_id", "amount"))
     target = out_dir or new_run_dir(spark, "order-archive")
-    archive.orderBy("position").write.parquet(target)
+    archive.repartitionByRange(files, "position").sortWithinPartitions("position").write.parquet(target)
     return spark.read.schema(archive.schema).parquet(target)
 
 
 def order_amount_profile(spark: SparkSession, tables_dir: str, groups: int = 64) -> DataFrame:
     """Number, range, mean and population standard deviation of all order amounts.
 
-    Partial results of ``groups`` hash groups are merged in a second level.
-    Sums are exact decimals, so neither order nor input split matters.
+    ``groups`` hash groups are described first, then their descriptions are merged.
     """
-    exact = F.col("amount_exact").cast("decimal(18,2)")
+    orders = valid_orders(_feed(spark, tables_dir)).withColumn("_group", F.pmod(F.xxhash64(*RECORD_KEY), F.lit(groups)))
+    whole = merge_moments(moments(orders, ["_group"], F.col("amount")))
+    return whole.select(F.col("n").alias("orders"), F.col("low").alias("amount_min"), F.col("high").alias("amount_max"),
+                        F.col("mean").alias("amount_mean"), F.sqrt(F.col("squares") / F.col("n")).alias("amount_stddev"))
+
+
+def province_sales_trend(spark: SparkSession, tables_dir: str, zone: str = "UTC+08:00") -> DataFrame:
+    """Each province's total per local day, its total over seven days, and the change against a week before."""
+    minutes = parse_offset_minutes(zone)
     orders = valid_orders(_feed(spark, tables_dir), keep_exact=True)
-    partial = (orders.groupBy(F.pmod(F.xxhash64(*RECORD_KEY), F.lit(groups)).alias("_group"))
-               .agg(F.count(F.lit(1)).alias("n"), F.min("amount").alias("low"), F.max("amount").alias("high"),
-                    F.sum("amount_exact").alias("total"), F.sum(exact * exact).alias("squares")))
-    whole = partial.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("orders"), F.min("low").alias("amount_min"),
-                        F.max("high").alias("amount_max"), F.sum("total").cast("double").alias("_total"),
-                        F.sum("squares").cast("double").alias("_squares"))
-    mean = F.col("_total") / F.nullif(F.col("orders"), F.lit(0))
-    spread = F.sqrt(F.greatest(F.col("_squares") / F.nullif(F.col("orders"), F.lit(0)) - mean * mean, F.lit(0.0)))
-    return whole.select("orders", "amount_min", "amount_max", mean.alias("amount_mean"),
-                        F.when(mean.isNotNull(), spread).alias("amount_stddev"))
+    number = F.floor(local_millis("event_time", minutes) / DAY_MS).cast("int")
+    daily = orders.groupBy("province_id", number.alias("_day")).agg(F.sum("amount_exact").alias("_total"))
+    days = Window.partitionBy("province_id").orderBy("_day")
+    week_before = F.sum("_total").over(days.rangeBetween(-7, -7))
+    return daily.select(
+        "province_id", F.date_format(F.date_from_unix_date("_day"), "yyyyMMdd").alias("day"),
+        F.col("_total").cast("double").alias("amt_total"),
+        F.sum("_total").over(days.rangeBetween(-6, 0)).cast("double").alias("amt_7d"),
+        (F.col("_total") - week_before).cast("double").alias("change_7d"))
 
 
 def orders_without_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -296,3 +309,15 @@ FROM ({PARSE_ORDERS_SQL})
 ORDER_AMOUNT_PROFILE_SQL = f"""
 SELECT count(*) AS orders, min(amount), max(amount), avg(amount), stddev_pop(amount) FROM ({PARSE_ORDERS_SQL})
 """
+
+PROVINCE_SALES_TREND_SQL = f"""WITH {CLASSIFIED_ORDERS},
+daily AS (
+  SELECT province_id, CAST(make_timestamp(epoch_us(event_time) + 28800000000) AS DATE) AS d, sum(amount_exact) AS total
+  FROM valid GROUP BY province_id, d)
+SELECT province_id, strftime(d, '%Y%m%d') AS day, CAST(total AS DOUBLE) AS amt_total,
+       CAST((SELECT sum(total) FROM daily w WHERE w.province_id = o.province_id AND w.d BETWEEN o.d - 6 AND o.d) AS DOUBLE)
+         AS amt_7d,
+       CAST(total - (SELECT sum(total) FROM daily w WHERE w.province_id = o.province_id AND w.d = o.d - 7) AS DOUBLE)
+         AS change_7d
+FROM daily o
+"""

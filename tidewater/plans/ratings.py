@@ -9,6 +9,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from tidewater.functions.estimates import distinct_estimate
 from tidewater.functions.numbers import DIGITS_TEXT, parse_decimal, parse_integer, rounded_mean
 from tidewater.functions.text import strip_controls
+from tidewater.operators.columns import with_computed
 from tidewater.operators.cooccurrence import shared_groups
 from tidewater.operators.ranking import group_top_n, top_k
 from tidewater.session import load_table, materialize, new_run_dir
@@ -47,7 +48,7 @@ def parse_ratings(lines: DataFrame, keep_exact: bool = False) -> DataFrame:
     a decimal rating (half stars kept) and an integer time.
     """
     f = F.split(strip_controls("line"), "::", -1)
-    rows = lines.select("line_id", f.alias("f")).where(F.size("f") == 4)
+    rows = with_computed(lines.select("line_id", "line"), f=f).where(F.size("f") == 4)
     parsed = rows.select(
         "line_id",
         F.col("f")[0].alias("user_id"), F.col("f")[1].alias("movie_id"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.estimates import distinct_estimate
 from tidewater.functions.text import WHITESPACE_RUN, is_nonblank, strip_controls
+from tidewater.operators.columns import with_computed
 from tidewater.operators.layout import output_rows, rebalance
 from tidewater.operators.ranking import group_top_n, top_k
 from tidewater.operators.sets import union_all
@@ -34,7 +35,7 @@ def parse_access_log(lines: DataFrame, keep_time: bool = False) -> DataFrame:
     ``time_zone`` for the hourly and session reports.
     """
     fields = F.split(strip_controls("line"), WHITESPACE_RUN)
-    parsed = lines.select("line_id", fields.alias("f")).where(F.size("f") >= MIN_FIELDS)
+    parsed = with_computed(lines.select("line_id", "line"), f=fields).where(F.size("f") >= MIN_FIELDS)
     cols = [F.col("line_id"), F.col("f")[0].alias("ip"), F.col("f")[6].alias("url"),
             F.col("f")[10].alias("referrer")]
     if keep_time:

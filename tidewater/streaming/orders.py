@@ -10,6 +10,8 @@ real records (hours here), otherwise late originals would be dropped.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from decimal import Decimal, localcontext
+from uuid import uuid4
 
 import pandas as pd
 from pyspark.errors import AnalysisException
@@ -113,47 +115,49 @@ def province_totals_snapshot(envelope: DataFrame, out_dir: str, checkpoint: str,
     return _as_double_total(snapshot.select("province_id", "_total"))
 
 
-STATE_OUTPUT = "province_id int, amt_total double, orders long"
-STATE_SCHEMA = "cents long, orders long"
+STATE_OUTPUT = "province_id int, total string, orders long"
+STATE_SCHEMA = "total string, orders long"
 
 
 def _update_province_state(key: tuple, batches: Iterator[pd.DataFrame],
                            state: GroupState) -> Iterator[pd.DataFrame]:
-    """User state function: running cents and order count, never expired."""
-    cents, orders = state.get if state.exists else (0, 0)
-    for pdf in batches:
-        cents += int(pdf["cents"].sum())
-        orders += int(pdf["orders"].sum())
-    state.update((cents, orders))
-    yield pd.DataFrame({"province_id": [key[0]], "amt_total": [cents / 100.0], "orders": [orders]})
+    """User state function: running total and order count, never expired."""
+    held, orders = state.get if state.exists else ("0", 0)
+    total = Decimal(held)
+    with localcontext(prec=60):
+        for pdf in batches:
+            total += sum(pdf["total"], Decimal(0))
+            orders += int(pdf["orders"].sum())
+    state.update((str(total), orders))
+    yield pd.DataFrame({"province_id": [key[0]], "total": [str(total)], "orders": [orders]})
 
 
 def _sum_in_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row of cents and orders per province for the whole task."""
-    sums: dict[int, list[int]] = {}
-    for pdf in batches:
-        for province, cents in pdf.groupby("province_id")["cents"]:
-            held = sums.setdefault(int(province), [0, 0])
-            held[0] += int(cents.sum())
-            held[1] += len(cents)
-    yield pd.DataFrame([(p, *held) for p, held in sums.items()], columns=["province_id", "cents", "orders"])
+    """One row with the total and number of orders per province for the whole task."""
+    sums: dict[int, tuple[Decimal, int]] = {}
+    with localcontext(prec=60):
+        for pdf in batches:
+            for province, amounts in pdf.groupby("province_id")["amount_exact"]:
+                total, orders = sums.get(int(province), (Decimal(0), 0))
+                sums[int(province)] = total + sum(amounts, Decimal(0)), orders + len(amounts)
+    yield pd.DataFrame([(p, *held) for p, held in sums.items()], columns=["province_id", "total", "orders"])
 
 
 def keyed_state_totals(envelope: DataFrame, out_dir: str, checkpoint: str,
                        trigger: dict | None = None) -> DataFrame:
     """Running totals kept by a user state function, one row per province
     present in each batch. Tasks add up their own orders first, so a busy province
-    sends the state function one row per task. Amounts are kept in integer
-    cents, so totals are exact. Returns the latest row per province."""
-    orders = stream_orders(envelope).select(
-        "province_id", (F.col("amount_exact") * 100).cast("long").alias("cents"))
-    sums = orders.mapInPandas(_sum_in_task, "province_id int, cents long, orders long")
+    sends the state function one row per task. Totals are exact decimals of any
+    size, kept as text. Returns the latest row per province."""
+    orders = stream_orders(envelope).select("province_id", "amount_exact")
+    sums = orders.mapInPandas(_sum_in_task, "province_id int, total decimal(38,2), orders long")
     stateful = sums.groupBy("province_id").applyInPandasWithState(
         _update_province_state, STATE_OUTPUT, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
     run_to_completion(stateful.writeStream.outputMode("update").foreachBatch(per_batch_parquet(out_dir)),
                       checkpoint, trigger)
-    return latest_per_key(read_batches(envelope.sparkSession, out_dir, stateful.schema), ["province_id"],
-                          ["amt_total", "orders"])
+    latest = latest_per_key(read_batches(envelope.sparkSession, out_dir, stateful.schema), ["province_id"],
+                            ["total", "orders"])
+    return latest.select("province_id", F.col("total").cast("double").alias("amt_total"), "orders")
 
 
 def daily_province_totals(envelope: DataFrame, out_dir: str, checkpoint: str, zone: str = "UTC+08:00",
@@ -217,13 +221,13 @@ def late_window_counts(envelope: DataFrame, out_dir: str, checkpoint: str, size:
     Append mode: a window is written once, when the watermark passes its
     end, and its state is then discarded; later records for it are dropped.
     """
-    orders = stream_orders(envelope, delay)
+    orders = stream_orders(envelope, delay, every_record_moves_time=True)
     counts = (orders.groupBy(F.window("timestamp", size).alias("w"), "province_id")
               .agg(F.count(F.lit(1)).alias("orders"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "province_id", "orders"))
     run_to_completion(counts.writeStream.format("parquet").option("path", out_dir).outputMode("append"),
-                      checkpoint, trigger)
+                      checkpoint, trigger, allow_late=True)
     return envelope.sparkSession.read.parquet(out_dir)
 
 
@@ -328,7 +332,7 @@ def offset_ledger(envelope: DataFrame, ledger_dir: str, results_dir: str, checkp
             merged = (read_ledger(spark, ledger_dir).unionByName(seen)
                       .groupBy("ledger_key").agg(F.max("next_offset").alias("next_offset"))).collect()
             (spark.createDataFrame(merged, LEDGER_SCHEMA).coalesce(1)
-             .write.parquet(f"{ledger_dir}/version={_newest_version(spark, ledger_dir) + 1:012d}"))
+             .write.parquet(f"{ledger_dir}/version={_newest_version(spark, ledger_dir) + 1:012d}-{uuid4().hex}"))
 
     run_to_completion(fresh.writeStream.foreachBatch(commit), checkpoint, trigger)
     return read_ledger(spark, ledger_dir)
@@ -345,14 +349,15 @@ def _newest_version(spark: SparkSession, ledger_dir: str) -> int:
     except AnalysisException:
         return -1
     newest = versions.agg(F.max("version")).first()[0]
-    return -1 if newest is None else int(newest)
+    return -1 if newest is None else int(newest.split("-")[0])
 
 
 def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """Newest ledger version (empty when there is none yet).
 
-    Versions are numbered folders ``version=<n>``; a version becomes visible only
-    when its write job commits, so a partly written one is never read.
+    Versions are folders ``version=<n>-<unique>``; a version becomes visible only
+    when its write job commits, so a partly written one is never read, and the next
+    attempt gets a folder of its own.
     """
     try:
         versions = spark.read.schema(LEDGER_SCHEMA + ", version string").parquet(ledger_dir)

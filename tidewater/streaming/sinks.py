@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import threading
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 from pyspark.sql.types import LongType, StructField, StructType
 
 
@@ -58,16 +61,53 @@ def last_batch(rows: DataFrame, order_col: str = "batch_id") -> DataFrame:
     return rows.join(newest, F.col(order_col) == F.col("_newest")).drop("_newest")
 
 
-def run_to_completion(writer, checkpoint: str, trigger: dict | None = None) -> None:
-    """Start a stream writer with a checkpoint and wait for it to finish.
+class LateRowsDropped(RuntimeError):
+    """A stream dropped rows that came later than its watermark allows."""
 
-    The default trigger drains everything available, then stops.
+
+class _LateRows(StreamingQueryListener):
+    """Adds up the rows that each run's state operators dropped as too late."""
+
+    def __init__(self):
+        self.dropped: dict[str, int] = {}
+        self.ended: dict[str, threading.Event] = defaultdict(threading.Event)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        run = str(event.progress.runId)
+        late = sum(operator.numRowsDroppedByWatermark for operator in event.progress.stateOperators)
+        self.dropped[run] = self.dropped.get(run, 0) + late
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended[str(event.runId)].set()
+
+
+def run_to_completion(writer, checkpoint: str, trigger: dict | None = None, allow_late: bool = False) -> int:
+    """Start a stream writer with a checkpoint, wait for it to finish, and return the number of
+    rows dropped as too late.
+
+    The default trigger drains everything available, then stops. Unless ``allow_late`` is
+    set, dropped rows raise ``LateRowsDropped``: what the run wrote lacks them, and a longer
+    watermark delay would keep them.
     """
-    trig = trigger or {"availableNow": True}
-    query = writer.option("checkpointLocation", checkpoint).trigger(**trig).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    streams = SparkSession.active().streams
+    late = _LateRows()
+    streams.addListener(late)
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
+        # Progress reports arrive in order, the end of the run last.
+        late.ended[str(query.runId)].wait(60)
+    finally:
+        streams.removeListener(late)
+    dropped = late.dropped.get(str(query.runId), 0)
+    if dropped and not allow_late:
+        raise LateRowsDropped(f"{dropped} rows came later than the watermark allows and were dropped")
+    return dropped
 
 
 def to_console(stream: DataFrame, output_mode: str = "update", trigger: dict | None = None):
