@@ -56,10 +56,13 @@ class OrderLogStreamReader(DataSourceStreamReader):
 
     def read(self, partition: SegmentPartition):
         import pyarrow.parquet as pq
+        from pyspark.sql.pandas.types import to_arrow_schema
 
         fs, _ = filesystem(self.folder)
-        table = pq.read_table(partition.path, columns=[f.name for f in ENVELOPE_SCHEMA.fields], filesystem=fs)
-        yield from table.to_batches()
+        # Spark writes times that pyarrow would read as nanoseconds.
+        table = pq.read_table(partition.path, columns=[f.name for f in ENVELOPE_SCHEMA.fields], filesystem=fs,
+                              coerce_int96_timestamp_unit="us")
+        yield from table.cast(to_arrow_schema(ENVELOPE_SCHEMA)).to_batches()
 
 
 class OrderLogSource(DataSource):
