@@ -25,14 +25,17 @@ TERMINAL = rf"[.!?:;…。！？]{_CLOSING}|[.!?] .*[.!?] |[。！？].*[。！
 # The same for Greek, Armenian, Arabic, Urdu, Hindi and its neighbours, Tibetan,
 # Burmese, Ethiopic, Khmer, Mongolian and wide or narrow East Asian marks.
 _MARKS = r"[\u037E\u0589\u061B\u061F\u06D4\u0964\u0965\u0F0D\u0F0E\u104B\u1362\u1367\u17D4\u17D5\u1803\u1809\uFF0E\uFF1A\uFF1B\uFF61]"
-OTHER_TERMINAL = rf"{_MARKS}{_CLOSING}|{_MARKS} .*{_MARKS} "
+# Thai and Lao sentences end without a mark.
+_UNMARKED = r"[\u0E01-\u0EDF]"
+OTHER_TERMINAL = rf"(?:{_MARKS}|{_UNMARKED}){_CLOSING}|{_MARKS} .*{_MARKS} "
 CLUTTER = r"[^#*$%&|<>]+"
 MAX_CLUTTER_PERCENT = 5
 # Menu separators between words, other than the end of a quotation in « ».
 NAVIGATION = r"(?:^|[ \x09-\x0D])(?:\||>|>>|»|•|·)(?=[ \x09-\x0D]|$)"
 _QUOTATION = "«[^«»]*»"
 # Lines with capital letters but no lower-case ones: menus and banners.
-CAPITALS = r"^[^\p{Ll}\p{Lo}]*\p{Lu}[^\p{Ll}\p{Lo}]*\p{Lu}[^\p{Ll}\p{Lo}]*$"
+LOWER_CASE = r"[\p{Ll}\p{Lo}]"
+TWO_CAPITALS = r"\p{Lu}[^\p{Lu}]*\p{Lu}"
 BOILERPLATE = (r"(?i)\b(?:accept (?:all )?cookies|cookie policy|privacy policy|terms of (?:use|service)"
                r"|all rights reserved|enable javascript|sign in|log in|subscribe to our|share this"
                r"|read more|click here|back to top|lorem ipsum)\b")
@@ -55,7 +58,7 @@ def line_passes(line: Column) -> Column:
     clutter = F.length(F.regexp_replace(line, CLUTTER, ""))
     return blank | ((line.rlike(TERMINAL) | line.rlike(OTHER_TERMINAL))
                     & (100 * clutter <= MAX_CLUTTER_PERCENT * F.length(line))
-                    & ~line.rlike(CAPITALS) & ~_is_notice(line))
+                    & (line.rlike(LOWER_CASE) | ~line.rlike(TWO_CAPITALS)) & ~_is_notice(line))
 
 
 def clean_text(text: Column) -> Column:
