@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.components import components
 from tidewater.llm.shingles import shingle_runs, shingle_set
-from tidewater.llm.storage import stored
+from tidewater.llm.storage import scratch, stored
 from tidewater.llm.worker import portions
 
 # A shingle is frequent when it makes up at least one part in so many of all shingles.
@@ -257,6 +257,10 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", s
                      percent: int = 80) -> DataFrame:
     """``docs`` with only the row of least key from each group of near duplicates.
     Rows without words all stay."""
-    groups = near_duplicate_groups(docs, key, text, size, percent).select(F.col(key).alias("_key"), "component_id")
-    firsts = groups.where(F.col("_key").eqNullSafe(F.col("component_id"))).select("_key").distinct()
-    return docs.join(firsts, F.col(key).eqNullSafe(F.col("_key"))).drop("_key")
+    with scratch(docs.sparkSession):
+        groups = near_duplicate_groups(docs, key, text, size, percent)
+        firsts = groups.where(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("first")).distinct()
+        firsts = stored(firsts, lasting=True)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    return (rows.join(firsts, F.col("row").getField(key).eqNullSafe(F.col("first")), "left_semi")
+            .select(*[F.col("row").getField(c).alias(c) for c in docs.columns]))

@@ -21,12 +21,10 @@ def ranked(rows: DataFrame, keys: list[str], coarse: list[str], order: list[str]
     blocked = rows.withColumn("_block", F.pmod(F.xxhash64(*order), F.lit(BLOCKS)).cast("int"))
     cell = [*keys, *coarse, "_block"]
     before = Window.partitionBy(*keys).orderBy(*coarse, "_block").rowsBetween(Window.unboundedPreceding, -1)
+    # Structs with nulls in the same places are equal. Join and window share the column, so rows move once.
     starts = (blocked.groupBy(*cell).agg(F.count(F.lit(1)).alias("_rows"))
-              .withColumn("_start", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
-              .select(*[F.col(c).alias(f"_of_{c}") for c in cell], "_start"))
-    same = F.lit(True)
-    for c in cell:
-        same = same & F.col(c).eqNullSafe(F.col(f"_of_{c}"))
-    within = Window.partitionBy(*cell).orderBy(*order)
-    return (blocked.join(starts, same).withColumn(name, F.col("_start") + F.row_number().over(within) - 1)
-            .drop("_start", "_block", *[f"_of_{c}" for c in cell]))
+              .select(F.struct(*cell).alias("_cell"), F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start")))
+    within = Window.partitionBy("_cell").orderBy(*order)
+    return (blocked.withColumn("_cell", F.struct(*cell)).join(starts, "_cell")
+            .withColumn(name, F.col("_start") + F.row_number().over(within) - 1)
+            .drop("_start", "_block", "_cell"))
