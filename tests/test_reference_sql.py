@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import diff, duck, duck_rows, spark_rows
-from tidewater.plans import events, iplocation, members, orders, ratings, scores, staff, text, weblog
+from tidewater.plans import events, iplocation, members, orders, ratings, scores, staff, text, visits, weblog
 
 CASES = [
     (text.word_count_job, text.WORD_COUNTS_SQL),
@@ -57,6 +57,14 @@ CASES = [
     (scores.score_top3, scores.SCORE_TOP3_SQL),
     (scores.score_top3_lists, scores.SCORE_TOP3_LISTS_SQL),
     (scores.score_lists, scores.SCORE_LISTS_SQL),
+    (visits.visitor_retention, visits.VISITOR_RETENTION_SQL),
+    (visits.page_transitions, visits.PAGE_TRANSITIONS_SQL),
+    (visits.traffic_source_report, visits.TRAFFIC_SOURCE_SQL),
+    (ratings.similar_movies, ratings.SIMILAR_MOVIES_SQL),
+    (text.search_index, text.SEARCH_INDEX_SQL),
+    (orders.province_sales_trend, orders.PROVINCE_SALES_TREND_SQL),
+    (orders.order_archive_sorted, orders.ORDER_ARCHIVE_SORTED_SQL),
+    (orders.order_amount_profile, orders.ORDER_AMOUNT_PROFILE_SQL),
 ]
 
 
