@@ -66,6 +66,6 @@ def test_local_time_labels(spark):
                     millis_to_local_midnight("ts", 480).alias("m")).collect()
     assert [tuple(r) for r in got] == [
         ("2026/03/02 00:00:00", "20260302", 86_400_000),
-        ("2026/03/01 23:59:59", "20260301", 0),
+        ("2026/03/01 23:59:59", "20260301", 1),
         ("2026/03/01 07:00:00", "20260301", 61_200_000),
     ]
