@@ -2,10 +2,14 @@
 
 import random
 
+import numpy as np
+import pytest
+
 from compare import physical_plan
 
 from pyspark.sql import functions as F
 
+from tidewater.operators.importance import long_run_shares
 from tidewater.operators.joins import disjoint_segments, join_anti, join_anti_shuffle, range_lookup
 from tidewater.operators.ranking import group_top_n, group_top_n_list, top_k
 from tidewater.operators.aggregates import fold_sum, fold_sum_tree
@@ -88,3 +92,21 @@ def test_null_safe_joins_match_null_keys(spark):
     outer = sorted((r.l, r.r or "-") for r in join_left_outer(left, right, ["k"], null_safe=True).collect())
     assert outer == [("a", "x"), ("b", "y"), ("c", "-")]
     assert join_left_outer(left, right, ["k"], null_safe=True).columns == ["k", "l", "r"]
+
+
+def test_long_run_shares_equal_the_solved_equations(spark):
+    # A page that leads to itself, one without links, one that nothing leads to.
+    links = [("a", "b", 3), ("a", "a", 1), ("b", "c", 2), ("b", "a", 5), ("d", "b", 1), ("e", "e", 4)]
+    names = "abcdef"
+    step = np.zeros((6, 6))
+    for source, target, weight in links:
+        step[names.index(source), names.index(target)] = weight
+    total = step.sum(1, keepdims=True)
+    step = np.where(total > 0, 0.85 * step / np.maximum(total, 1) + 0.15 / 6, 1 / 6)
+    exact = np.linalg.lstsq(np.vstack([step.T - np.eye(6), np.ones(6)]), [0] * 6 + [1], rcond=None)[0]
+    nodes = spark.createDataFrame([(name,) for name in names], "node string")
+    found = long_run_shares(nodes, spark.createDataFrame(links, "source string, target string, weight long"))
+    shares = {r.node: r.share for r in found.collect()}
+    assert [shares[name] for name in names] == pytest.approx(exact.tolist(), rel=2e-4)
+    assert sum(shares.values()) == pytest.approx(1)
+    assert long_run_shares(nodes.where("false"), spark.createDataFrame([], "source string, target string, weight long")).count() == 0

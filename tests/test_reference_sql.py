@@ -47,6 +47,7 @@ CASES = [
     (staff.dept_top3_salaries, staff.DEPT_TOP3_SALARIES_SQL),
     (staff.staff_name_lower_udf, staff.STAFF_NAME_LOWER_SQL),
     (staff.manager_chain_depth, staff.MANAGER_CHAIN_DEPTH_SQL),
+    (staff.team_payroll, staff.TEAM_PAYROLL_SQL),
     (events.json_event_fields, events.EVENT_FIELDS_SQL),
     (events.event_type_hourly_counts, events.EVENT_TYPE_HOURLY_COUNTS_SQL),
     (events.top_actors, events.TOP_ACTORS_SQL),

@@ -7,6 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.importance import long_run_shares
 from tidewater.operators.layout import key_output, output_rows, write_by_output
 from tidewater.operators.sequence import paired_with_next
 from tidewater.plans.weblog import (MONTHS, PARSED_ACCESS_LOG, SESSION_GAP_SECONDS, TIME_TEXT, VISITOR_SESSIONS_SQL,
@@ -67,6 +68,17 @@ def page_transitions(spark: SparkSession, tables_dir: str, gap_seconds: int = SE
     return transitions(_requests(spark, tables_dir), gap_seconds)
 
 
+def page_importance(spark: SparkSession, tables_dir: str, follow: float = 0.85) -> DataFrame:
+    """How often a visitor who keeps following the usual clicks is on each page, as a share of all steps.
+
+    With probability ``follow`` a step takes one of the page's usual transitions; otherwise, and
+    where a page has none, it leads to any page.
+    """
+    pages = parse_access_log(load_table(spark, tables_dir, "access_lines")).select(F.col("url").alias("node")).distinct()
+    clicks = page_transitions(spark, tables_dir).toDF("source", "target", "weight")
+    return long_run_shares(pages, clicks, follow).toDF("url", "importance")
+
+
 def referring_site(referrer: str) -> F.Column:
     """Host (and port) of a referrer field in lower case; '-' when it names none."""
     host = F.regexp_extract(F.replace(F.col(referrer), F.lit('"'), F.lit("")), r"(?s)^.*?://([^/?#]*)", 1)
