@@ -34,6 +34,11 @@ _MIX = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_TOO = np.uint64(0x94D049BB133111EB)
 _VALUE_BITS = 40
 
+# A block of sets that meets another one in a task has about so many shingles; each set weighs some more.
+_BLOCK_SHINGLES, _ROW_SHINGLES = 500_000, 500
+# Numbers in one slice of the matrix that counts shared shingles.
+_GRID_CELLS = 1 << 22
+
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
     """One value for each place, from the distinct hashes of a text's shingles (at least one)."""
@@ -130,39 +135,100 @@ def _mixed(members: DataFrame) -> DataFrame:
     return members.join(mixed, "band")
 
 
+def shared_counts(sets: list[np.ndarray], ahead: int, start: int) -> np.ndarray:
+    """How many values each of the first ``ahead`` sets shares with each set from ``start`` on."""
+    _, place, held_by = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Values of one set alone get no column.
+    common = held_by > 1
+    inside = common[place]
+    column = (np.cumsum(common) - 1)[place[inside]]
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[inside]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shared = np.zeros((ahead, len(sets) - start))
+    width = max(64, _GRID_CELLS // len(sets))
+    for first in range(0, int(common.sum()), width):
+        part = slice(*np.searchsorted(column, [first, first + width]))
+        grid = np.zeros((len(sets), width), np.float32)
+        grid[row[part], column[part] - first] = 1
+        shared += grid[:ahead] @ grid[start:].T
+    return shared
+
+
+def _linked_across(members: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The links ``a, b`` between different components of the bands in ``members``, from full sets.
+
+    The rows of a band are dealt into blocks of bounded size, and each two blocks meet in one
+    task, where a matrix product counts what all their sets share. Only links leave the task.
+    Sets that share several bands are linked in the first of them.
+    """
+    def list_shingles(batches):
+        for batch in portions(batches):
+            found = [shingle_set(text, size).tobytes() for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(found, pa.binary())], ["node", "shingles"])
+
+    def compare(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by("block")
+        block, component, node = (cell.column(name).to_numpy() for name in ("block", "component", "node"))
+        ahead = int(np.searchsorted(block, block[0], "right"))
+        alone = cell.column("low")[0].as_py() == cell.column("high")[0].as_py()
+        start = 0 if alone else ahead
+        apart = component[:ahead, None] != component[None, start:]
+        if alone:
+            apart = np.triu(apart)
+        if not apart.any():
+            return pa.table({"a": node[:0], "b": node[:0]})
+        bands = cell.column("bands").combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+        for k in range(int(np.argmax(bands[0] == cell.column("band")[0].as_py()))):
+            apart &= bands[:ahead, k, None] != bands[None, start:, k]
+        found = [np.frombuffer(value, np.uint64) for value in cell.column("shingles").to_pylist()]
+        n = np.array([len(s) for s in found])
+        shared = shared_counts(found, ahead, start)
+        one, two = np.nonzero(apart & (100 * shared >= percent * (n[:ahead, None] + n[None, start:] - shared)))
+        return pa.table({"a": node[one], "b": node[two + start]})
+
+    weighed = members.join(sets.select("node", "n"), "node")
+    blocks = weighed.groupBy("band").agg(
+        F.ceil(F.sum(F.col("n") + _ROW_SHINGLES) / _BLOCK_SHINGLES).cast("int").alias("blocks"))
+    dealt = (members.join(blocks, "band").withColumn("block", F.pmod(F.xxhash64("node", F.lit(1)), "blocks").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("band", "node", "component", "block", F.least("block", "other").alias("low"),
+                     F.greatest("block", "other").alias("high")))
+    nodes = members.select("node").distinct()
+    shingles = stored(texts.join(nodes, "node").select("node", "text")
+                      .mapInArrow(list_shingles, "node long, shingles binary").join(sets.select("node", "bands"), "node"))
+    return stored(dealt.join(shingles, "node").groupBy("band", "low", "high").applyInArrow(compare, "a long, b long"))
+
+
 def linked_sets(sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """``node, component`` for the sets that are linked with another one.
 
     In each band, all sets are first compared with the same one of them. Most bands hold
-    copies of one text, and are done then. Where several components are left, more sets
-    are compared with all others, and in the end every set across components. No pair is
-    compared twice.
+    copies of one text, and are done then. Where several components are left, a sample of
+    the sets is compared with all others, and in the end every set across components.
     """
     members = sets.select("node", F.explode("bands").alias("band")).withColumn("component", F.col("node"))
     members = stored(_mixed(members))
     order = F.xxhash64("node")
     links = compared = groups = None
-    for share in (0, 1 / 64, 1):
+    for share in (0, 1 / 64):
         if share:
-            leads = members.where(order < int(-(1 << 63) + share * (1 << 64))) if share < 1 else members
-            leads = leads.select("band", F.col("node").alias("other"), F.col("component").alias("other_component"))
+            leads = (members.where(order < int(-(1 << 63) + share * (1 << 64)))
+                     .select("band", F.col("node").alias("other"), F.col("component").alias("other_component")))
         else:
             leads = members.groupBy("band").agg(F.min_by(F.struct(F.col("node").alias("other"), F.col(
                 "component").alias("other_component")), order).alias("lead")).select("band", "lead.*")
-        apart = "component < other_component" if share == 1 else "component <> other_component"
-        pairs = (members.join(leads, "band").where(apart)
+        pairs = (members.join(leads, "band").where("component <> other_component")
                  .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = stored(pairs)
-        found = _confirmed(_likely(pairs, sets, percent), texts, size, percent)
+        compared = stored(pairs)
+        found = _confirmed(_likely(compared, sets, percent), texts, size, percent)
         links = found if links is None else links.unionByName(found)
-        compared = pairs if compared is None else compared.unionByName(pairs)
         groups = stored(components(links))
-        if share < 1:
-            members = stored(_mixed(members.drop("component").join(groups, "node", "left")
-                                    .withColumn("component", F.coalesce("component", "node"))))
-    return groups
+        members = stored(_mixed(members.drop("component").join(groups, "node", "left")
+                                .withColumn("component", F.coalesce("component", "node"))))
+    return stored(components(links.unionByName(_linked_across(members, sets, texts, size, percent))))
 
 
 def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5,
