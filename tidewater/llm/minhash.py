@@ -36,8 +36,6 @@ _VALUE_BITS = 40
 
 # A block of sets that meets another one in a task has about so many shingles; each set weighs some more.
 _BLOCK_SHINGLES, _ROW_SHINGLES = 500_000, 500
-# Numbers in one slice of the matrix that counts shared shingles.
-_GRID_CELLS = 1 << 22
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
@@ -135,31 +133,12 @@ def _mixed(members: DataFrame) -> DataFrame:
     return members.join(mixed, "band")
 
 
-def shared_counts(sets: list[np.ndarray], ahead: int, start: int) -> np.ndarray:
-    """How many values each of the first ``ahead`` sets shares with each set from ``start`` on."""
-    _, place, held_by = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    # Values of one set alone get no column.
-    common = held_by > 1
-    inside = common[place]
-    column = (np.cumsum(common) - 1)[place[inside]]
-    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[inside]
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    shared = np.zeros((ahead, len(sets) - start))
-    width = max(64, _GRID_CELLS // len(sets))
-    for first in range(0, int(common.sum()), width):
-        part = slice(*np.searchsorted(column, [first, first + width]))
-        grid = np.zeros((len(sets), width), np.float32)
-        grid[row[part], column[part] - first] = 1
-        shared += grid[:ahead] @ grid[start:].T
-    return shared
-
-
 def _linked_across(members: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The links ``a, b`` between different components of the bands in ``members``, from full sets.
 
     The rows of a band are dealt into blocks of bounded size, and each two blocks meet in one
-    task, where a matrix product counts what all their sets share. Only links leave the task.
+    task. There, each set outside the largest component is held against all others at once, and
+    only links leave the task.
     Sets that share several bands are linked in the first of them.
     """
     def list_shingles(batches):
@@ -168,24 +147,33 @@ def _linked_across(members: DataFrame, sets: DataFrame, texts: DataFrame, size:
             yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(found, pa.binary())], ["node", "shingles"])
 
     def compare(cell: pa.Table) -> pa.Table:
-        cell = cell.sort_by("block")
         block, component, node = (cell.column(name).to_numpy() for name in ("block", "component", "node"))
-        ahead = int(np.searchsorted(block, block[0], "right"))
-        alone = cell.column("low")[0].as_py() == cell.column("high")[0].as_py()
-        start = 0 if alone else ahead
-        apart = component[:ahead, None] != component[None, start:]
-        if alone:
-            apart = np.triu(apart)
-        if not apart.any():
-            return pa.table({"a": node[:0], "b": node[:0]})
+        names, rows = np.unique(component, return_counts=True)
+        largest = component == names[rows.argmax()]
+        ahead = np.flatnonzero(~largest)
+        wanted = (component[ahead, None] != component) & (largest | (np.arange(len(node)) > ahead[:, None]))
+        if cell.column("low")[0] != cell.column("high")[0]:
+            wanted &= block[ahead, None] != block
         bands = cell.column("bands").combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
         for k in range(int(np.argmax(bands[0] == cell.column("band")[0].as_py()))):
-            apart &= bands[:ahead, k, None] != bands[None, start:, k]
+            wanted &= bands[ahead, k, None] != bands[:, k]
         found = [np.frombuffer(value, np.uint64) for value in cell.column("shingles").to_pylist()]
         n = np.array([len(s) for s in found])
-        shared = shared_counts(found, ahead, start)
-        one, two = np.nonzero(apart & (100 * shared >= percent * (n[:ahead, None] + n[None, start:] - shared)))
-        return pa.table({"a": node[one], "b": node[two + start]})
+        wanted &= 100 * np.minimum(n[ahead, None], n) >= percent * np.maximum(n[ahead, None], n)
+        starts = np.cumsum(n) - n
+        place = np.unique(np.concatenate(found), return_inverse=True)[1]
+        marked = np.zeros(place.max() + 1, np.uint8)
+        one, two = [node[:0]], [node[:0]]
+        for row, others in zip(ahead, wanted):
+            if others.any():
+                own = place[starts[row]:starts[row] + n[row]]
+                marked[own] = 1
+                shared = np.add.reduceat(marked[place], starts, dtype=np.int64)
+                marked[own] = 0
+                linked = node[others & (100 * shared >= percent * (n[row] + n - shared))]
+                one.append(np.full(len(linked), node[row]))
+                two.append(linked)
+        return pa.table({"a": np.concatenate(one), "b": np.concatenate(two)})
 
     weighed = members.join(sets.select("node", "n"), "node")
     blocks = weighed.groupBy("band").agg(
@@ -197,7 +185,10 @@ def _linked_across(members: DataFrame, sets: DataFrame, texts: DataFrame, size:
     nodes = members.select("node").distinct()
     shingles = stored(texts.join(nodes, "node").select("node", "text")
                       .mapInArrow(list_shingles, "node long, shingles binary").join(sets.select("node", "bands"), "node"))
-    return stored(dealt.join(shingles, "node").groupBy("band", "low", "high").applyInArrow(compare, "a long, b long"))
+    # A stated number of tasks: few bytes can mean much to compare.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cells = dealt.join(shingles, "node").repartition(tasks, "band", "low", "high")
+    return stored(cells.groupBy("band", "low", "high").applyInArrow(compare, "a long, b long"))
 
 
 def linked_sets(sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
