@@ -89,14 +89,15 @@ def offset_ranges(envelope: DataFrame, out_dir: str, checkpoint: str) -> DataFra
 
 
 def province_totals_update(envelope: DataFrame, out_dir: str, checkpoint: str,
-                           trigger: dict | None = None) -> DataFrame:
+                           trigger: dict | None = None, tasks: int | None = None) -> DataFrame:
     """Running total per province; each batch emits only provinces it changed.
 
-    Returns the latest emitted total of every province.
+    Returns the latest emitted total of every province. ``tasks`` is the number of tasks
+    that share the state; small batches take less time with few.
     """
     totals = _totals(stream_orders(envelope))
     run_to_completion(totals.writeStream.outputMode("update").foreachBatch(per_batch_parquet(out_dir)),
-                      checkpoint, trigger)
+                      checkpoint, trigger, tasks=tasks)
     return _as_double_total(latest_per_key(read_batches(envelope.sparkSession, out_dir, totals.schema),
                                            ["province_id"], ["_total"]))
 

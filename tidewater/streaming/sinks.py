@@ -84,19 +84,35 @@ class _LateRows(StreamingQueryListener):
         self.ended[str(event.runId)].set()
 
 
-def run_to_completion(writer, checkpoint: str, trigger: dict | None = None, allow_late: bool = False) -> int:
+@contextmanager
+def shuffle_tasks(spark: SparkSession, tasks: int | None) -> Iterator[None]:
+    """Streams started within the block deal their rows and state to so many tasks (None: as the session says)."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    if tasks:
+        spark.conf.set("spark.sql.shuffle.partitions", str(tasks))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def run_to_completion(writer, checkpoint: str, trigger: dict | None = None, allow_late: bool = False,
+                      tasks: int | None = None) -> int:
     """Start a stream writer with a checkpoint, wait for it to finish, and return the number of
     rows dropped as too late.
 
     The default trigger drains everything available, then stops. Unless ``allow_late`` is
     set, dropped rows raise ``LateRowsDropped``: what the run wrote lacks them, and a longer
-    watermark delay would keep them.
+    watermark delay would keep them. A new checkpoint keeps its state in ``tasks`` parts.
     """
-    streams = SparkSession.active().streams
+    spark = SparkSession.active()
+    streams = spark.streams
     late = _LateRows()
     streams.addListener(late)
     try:
-        query = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
+        with shuffle_tasks(spark, tasks):
+            query = (writer.option("checkpointLocation", checkpoint)
+                     .trigger(**(trigger or {"availableNow": True})).start())
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()

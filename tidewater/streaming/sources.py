@@ -31,6 +31,11 @@ def files_per_trigger(batch_cap: int, records_per_file: int) -> int:
     return batch_cap // records_per_file
 
 
+def tasks_for(batch_cap: int, records_per_task: int = 20_000) -> int:
+    """Tasks that share the keyed state of a stream whose batches hold at most ``batch_cap`` records."""
+    return max(1, -(-batch_cap // records_per_task))
+
+
 def read_topic(spark: SparkSession, servers: str, topics: str, starting_offsets: str = "earliest",
                max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to message-log topics (needs the Kafka connector on the classpath).
