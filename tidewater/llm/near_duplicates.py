@@ -231,9 +231,11 @@ def _leads(cells: DataFrame, part: float) -> DataFrame:
 
 
 def _mixed(cells: DataFrame) -> DataFrame:
-    """The rows of cells that hold more than one component."""
-    mixed = (cells.groupBy("shingle", "class").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low <> high").select("shingle", "class"))
+    """The rows of cells that hold more than one component, and a set of the cell's own size
+    class: others meet elsewhere."""
+    mixed = (cells.groupBy("shingle", "class")
+             .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.bool_or("own").alias("met"))
+             .where("low <> high AND met").select("shingle", "class"))
     return cells.join(mixed, ["shingle", "class"])
 
 
