@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import components
+from tidewater.llm.lookup import possibly_in
 from tidewater.llm.shingles import shingle_set
 from tidewater.llm.storage import stored
 from tidewater.llm.worker import portions
@@ -104,8 +105,14 @@ def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return stored(near.mapInArrow(alike, "a long, b long"))
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The ``a, b`` of ``pairs`` whose full shingle sets are similar enough. ``texts`` has a row for each node."""
+def _texts_of(nodes: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """``node, text`` for the distinct ``nodes``; ``sets`` says which row of ``texts`` holds each one's text."""
+    wanted = stored(sets.select("node", "row").join(nodes, "node"))
+    return possibly_in(texts, "row", wanted, "row").join(wanted, "row").select("node", "text")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The ``a, b`` of ``pairs`` whose full shingle sets are similar enough."""
     def compare(batches):
         held, known = None, None
         for batch in portions(batches, 64):
@@ -120,7 +127,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
             yield pa.RecordBatch.from_arrays([batch.column("a").filter(keep), batch.column("b").filter(keep)], ["a", "b"])
 
     nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
-    wanted = stored(texts.join(nodes, "node"))
+    wanted = stored(_texts_of(nodes, sets, texts))
     one = wanted.select(F.col("node").alias("a"), F.col("text").alias("one"))
     two = wanted.select(F.col("node").alias("b"), F.col("text").alias("two"))
     return stored(pairs.join(one, "a").join(two, "b").mapInArrow(compare, "a long, b long"))
@@ -183,7 +190,7 @@ def _linked_across(members: DataFrame, sets: DataFrame, texts: DataFrame, size:
              .select("band", "node", "component", "block", F.least("block", "other").alias("low"),
                      F.greatest("block", "other").alias("high")))
     nodes = members.select("node").distinct()
-    shingles = stored(texts.join(nodes, "node").select("node", "text")
+    shingles = stored(_texts_of(nodes, sets, texts)
                       .mapInArrow(list_shingles, "node long, shingles binary").join(sets.select("node", "bands"), "node"))
     # A stated number of tasks: few bytes can mean much to compare.
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -192,7 +199,8 @@ def _linked_across(members: DataFrame, sets: DataFrame, texts: DataFrame, size:
 
 
 def linked_sets(sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """``node, component`` for the sets that are linked with another one.
+    """``node, component`` for the sets that are linked with another one. ``sets`` names for each the
+    ``row`` of ``texts`` that holds its text.
 
     In each band, all sets are first compared with the same one of them. Most bands hold
     copies of one text, and are done then. Where several components are left, a sample of
@@ -214,7 +222,7 @@ def linked_sets(sets: DataFrame, texts: DataFrame, size: int, percent: int) -> D
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         compared = stored(pairs)
-        found = _confirmed(_likely(compared, sets, percent), texts, size, percent)
+        found = _confirmed(_likely(compared, sets, percent), sets, texts, size, percent)
         links = found if links is None else links.unionByName(found)
         groups = stored(components(links))
         members = stored(_mixed(members.drop("component").join(groups, "node", "left")
@@ -235,8 +243,8 @@ def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", s
     found = stored(described(docs, "text", size))
     firsts = stored(found.where("_set.n > 0").groupBy("_set.node").agg(F.min("row").alias("row")))
     # One row stands for all texts with equal sets.
-    unique = found.join(firsts.select("row"), "row")
-    linked = linked_sets(unique.select("_set.*"), unique.select("_set.node", "text"), size, percent)
+    sets = stored(found.select("row", "_set.*").join(firsts.select("row"), "row"))
+    linked = linked_sets(sets, found.select("row", "text"), size, percent)
     rows = (found.select("key", F.col("_set.n").alias("n_shingles"), F.col("_set.node").alias("node"))
             .join(linked, "node", "left").withColumn("component", F.coalesce("component", "node")))
     least = rows.where("component IS NOT NULL").groupBy("component").agg(F.min("key").alias("least"))
