@@ -23,9 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import components
+from tidewater.llm.lookup import possibly_in
 from tidewater.llm.shingles import shingle_runs, shingle_set
 from tidewater.llm.storage import scratch, stored
 from tidewater.llm.worker import portions
+from tidewater.operators.ranking import group_top_n
 
 # A shingle is frequent when it makes up at least one part in so many of all shingles.
 FREQUENT_SHARE = 1 << 19
@@ -35,6 +37,8 @@ PARITIES = 512
 SPREAD = 64
 # The part of all sets that lead their cells in each turn; 0 stands for one set of each cell.
 LEADING = (0, 1 / 16, 1)
+# Of the sets that lead in a turn, a cell takes so many at most, so that pairs grow no faster than cells. The last turn takes all.
+MOST_LEADS = 16
 
 
 def frequent_shingles(docs: DataFrame, text: str, size: int, share: int = FREQUENT_SHARE) -> tuple:
@@ -174,7 +178,7 @@ def _verified(pairs: DataFrame, sources: DataFrame, docs: DataFrame, size: int,
 
     nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
     wanted = stored(sources.join(nodes, "node"))
-    found = stored(docs.where("_text IS NOT NULL").join(wanted, F.col("_id").eqNullSafe(F.col("_key")))
+    found = stored(possibly_in(docs.where("_text IS NOT NULL"), "_id", wanted, "_key").join(wanted, F.col("_id").eqNullSafe(F.col("_key")))
                    .select("node", "_text").mapInArrow(pack, "node long, packed binary").dropDuplicates(["node"]))
     one = found.select(F.col("node").alias("a"), F.col("packed").alias("one"))
     two = found.select(F.col("node").alias("b"), F.col("packed").alias("two"))
@@ -221,10 +225,11 @@ def link_groups(docs: DataFrame, described_docs: DataFrame, key: str, text: str,
 
 
 def _leads(cells: DataFrame, part: float) -> DataFrame:
-    """The first row of each cell in an order by hash, or the rows of that part of all sets that comes first."""
+    """The first row of each cell in an order by hash, or the first ``MOST_LEADS`` that lie in that part of all sets."""
     order = F.xxhash64("node")
     if part:
-        return cells.where(order < int(-(1 << 63) + part * (1 << 64)))
+        sample = cells.where(order < int(-(1 << 63) + part * (1 << 64)))
+        return group_top_n(sample, ["shingle", "class"], [order], MOST_LEADS)
     row = ("node", "n", "at", "own", "parities", "component")
     return (cells.groupBy("shingle", "class").agg(F.min(F.struct(order.alias("order"), *row)).alias("lead"))
             .select("shingle", "class", *[F.col(f"lead.{c}").alias(c) for c in row]))
